@@ -21,7 +21,7 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _normal(value):
-    if value is None:
+    if value is None or value is pd.NaT or value is pd.NA:
         return None
     if isinstance(value, float):
         return None if math.isnan(value) else value

@@ -10,12 +10,44 @@ from gridflow.plans.sql_text import oracle_queries
 from oracle import assert_same_rows
 
 # Job name and its function, with the key its rows are unique on (None: multiset).
+SD = ["site_id", "day"]
+SDT = ["site_id", "day", "time"]
 JOBS = {
-    "pivot_first_wide": (jobs.pivot_first_wide, ["site_id", "day", "time"]),
-    "pivot_mean_wide": (jobs.pivot_mean_wide, ["site_id", "day", "time"]),
-    "complete_site_days": (jobs.complete_site_days, ["site_id", "day"]),
-    "daily_emissions_ingest": (jobs.daily_emissions, ["site_id", "day", "time"]),
-    "daily_basic_ingest": (jobs.daily_basic, ["site_id", "day", "time"]),
+    "pivot_first_wide": (jobs.pivot_first_wide, SDT),
+    "pivot_mean_wide": (jobs.pivot_mean_wide, SDT),
+    "complete_site_days": (jobs.complete_site_days, SD),
+    "daily_emissions_ingest": (jobs.daily_emissions, SDT),
+    "daily_basic_ingest": (jobs.daily_basic, SDT),
+    "interval_sustainability": (jobs.interval_sustainability, SDT),
+    "hourly_last": (jobs.hourly_last_rows, SDT),
+    "monthly_hourly_backfill": (jobs.monthly_hourly, SDT),
+    "daily_renewable_trend": (jobs.daily_renewable_trend, SD),
+    "rows_per_day": (jobs.rows_per_day, SD),
+    "hourly_profile": (jobs.hourly_profile, ["site_id", "hour"]),
+    "zone_daily_trend": (jobs.zone_daily_trend, ["zone_code", "day"]),
+    "day_profile": (jobs.day_profile, SDT),
+    "history_calendar": (jobs.history_calendar, ["site_id"]),
+    "label_counts_daily": (jobs.label_counts_daily, None),
+    "import_dependency_peaks": (jobs.import_dependency_peaks, SD),
+    "recent_basic_rows": (jobs.recent_basic_rows, SDT),
+    "earliest_rows": (jobs.earliest_rows, SDT),
+    "net_flow_consistency": (jobs.net_flow_consistency, SDT),
+    "daily_score_summary": (jobs.daily_score_summary, SD),
+    "time_format_mix": (jobs.time_format_mix, ["feed", "time_format"]),
+    "parse_effective_time": (jobs.parse_effective_time, ["reading_id"]),
+    "readings_conform": (jobs.readings_conform, ["reading_id"]),
+    "redelivered_readings": (jobs.redelivered_readings, ["reading_id"]),
+    "late_arrivals": (jobs.late_arrivals, ["site_id", "day", "feed"]),
+    "site_day_ready_times": (jobs.site_day_ready_times, SD),
+    "conflicting_readings": (jobs.conflicting_readings, ["site_id", "day", "time", "field_name"]),
+    "latest_readings": (jobs.latest_readings, ["site_id", "field_name"]),
+    "unmapped_fields": (jobs.unmapped_fields, ["feed", "field_name"]),
+    "zone_code_mismatches": (jobs.zone_code_mismatches, ["site_id", "zone_code"]),
+    "trailing_window": (jobs.trailing_window, None),
+    "date_spine": (jobs.date_spine, SD),
+    "missing_dates": (jobs.missing_dates, SD),
+    "feed_row_counts": (jobs.feed_row_counts, ["site_id", "day", "feed"]),
+    "site_coverage_summary": (jobs.site_coverage_summary, ["site_id"]),
 }
 
 
