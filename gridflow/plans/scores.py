@@ -98,7 +98,8 @@ def sustainability_series(scored: DataFrame) -> DataFrame:
 
 def latest_score_board(scored: DataFrame) -> DataFrame:
     """Per site: the latest non-missing score, its gauge band, remainder and label."""
-    order = F.when(F.col("sustainability").isNotNull(), F.struct("time", "source_file"))
+    order = F.when(F.col("sustainability").isNotNull(),
+                   F.struct("time", "source_file", "sustainability"))
     latest = scored.groupBy("site_id").agg(
         F.max_by(F.struct("time", "sustainability"), order).alias("_latest"))
     score = F.coalesce(F.col("_latest.sustainability"), F.lit(0.0))

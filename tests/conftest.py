@@ -24,7 +24,8 @@ def spark():
     checkpoints = tempfile.mkdtemp(prefix="gridflow-tests-")
     session = build_session(
         "local[4]", 4, app_name="gridflow-tests",
-        extra={"spark.checkpoint.dir": checkpoints, "spark.driver.memory": "4g"},
+        extra={"spark.checkpoint.dir": checkpoints, "spark.driver.memory": "4g",
+               "spark.sql.execution.arrow.pyspark.enabled": "true"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

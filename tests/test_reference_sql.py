@@ -48,6 +48,26 @@ JOBS = {
     "missing_dates": (jobs.missing_dates, SD),
     "feed_row_counts": (jobs.feed_row_counts, ["site_id", "day", "feed"]),
     "site_coverage_summary": (jobs.site_coverage_summary, ["site_id"]),
+    "legacy_emissions_migration": (jobs.legacy_migration, ["site_id", "time"]),
+    "sustainability_score": (jobs.sustainability_score, None),
+    "latest_score_board": (jobs.latest_score_board, ["site_id"]),
+    "score_band_counts": (jobs.score_band_counts, ["zone_code", "band"]),
+    "dashboard_series": (jobs.dashboard_series, SD),
+    "sustainability_series": (jobs.sustainability_series, SD),
+    "legacy_junk_cells": (jobs.legacy_junk_cells, ["column_name"]),
+    "legacy_repeated_loads": (jobs.legacy_repeated_loads, SD),
+    "legacy_derived_check": (jobs.legacy_derived_check, ["site_id", "time"]),
+    "co2_zero_runs": (jobs.co2_zero_runs, ["site_id", "day", "start_time"]),
+    "legacy_rebuild_reconciliation": (jobs.legacy_rebuild_reconciliation, SD),
+    "emissions_history_upsert": (jobs.emissions_history_upsert, SDT),
+    "payload_outcomes": (jobs.payload_outcomes, ["payload_id"]),
+    "payload_rows": (jobs.payload_rows, ["payload_id", "seq"]),
+    "latest_payloads": (jobs.latest_payloads, ["site_id", "day", "feed"]),
+    "payload_emissions_ingest": (jobs.payload_emissions, SDT),
+    "payload_basic_ingest": (jobs.payload_basic, SDT),
+    "feed_request_plan": (jobs.feed_request_plan, ["site_id", "day", "feed"]),
+    "refetch_queue": (jobs.refetch_queue, ["site_id", "day", "feed"]),
+    "inactive_site_payloads": (jobs.inactive_site_payloads, SD),
 }
 
 
