@@ -65,7 +65,7 @@ def pivot_wide(readings: DataFrame, fields: dict[str, str], how: str = "first",
     if dedup is None:
         dedup = how == "mean"
     if dedup:
-        rows = distinct_deliveries(rows)
+        rows = distinct_deliveries(rows, *KEYS, "feed", *order, "effective_time", "field_name", "value")
     rows = with_parsed_time(rows)
     usable = is_valid()
 

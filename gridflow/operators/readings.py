@@ -23,13 +23,17 @@ def is_valid(time: str = "time", value: str = "value") -> Column:
     return F.col(time).isNotNull() & F.col(value).isNotNull()
 
 
-def distinct_deliveries(readings: DataFrame) -> DataFrame:
-    """One row per ``reading_id``; re-delivered copies are identical, so any is kept.
+def distinct_deliveries(readings: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``reading_id``, keeping ``columns`` (all when none are named).
 
-    The dedup is an aggregation with a map-side combine, so copies collapse
-    before the shuffle even when one delivery was repeated very often.
+    Re-delivered copies repeat the whole row, so a distinct over the needed
+    columns is a dedup by id. It is planned as a hash aggregation with a
+    map-side combine, so copies collapse before the shuffle even when one
+    delivery was repeated very often, and only the named columns are read.
     """
-    return readings.dropDuplicates(["reading_id"])
+    if columns:
+        readings = readings.select("reading_id", *[c for c in columns if c != "reading_id"])
+    return readings.distinct()
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.functions.timeparse import hour_start
@@ -17,14 +17,20 @@ def hourly_last(wide: DataFrame, columns: list[str]) -> DataFrame:
     latest time; an hour without input rows is a row of NULLs. Values of one
     output row may come from different quarters. Site-days never merge, even
     when a row of one requested day falls on the next date.
+
+    The empty hours are generated from each hour's successor in a window over
+    the site-day (a few dozen rows), so no spine is joined back and the input
+    is aggregated once. Input already partitioned by site-day is not shuffled.
     """
     hours = wide.withColumn("_hour", hour_start(F.col("time")))
     last = hours.groupBy(*KEYS, "_hour").agg(*[
         F.max_by(c, F.when(F.col(c).isNotNull(), F.col("time"))).alias(c) for c in columns
     ])
-    span = last.groupBy(*KEYS).agg(F.min("_hour").alias("_lo"), F.max("_hour").alias("_hi"))
-    spine = span.select(
-        *KEYS, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("_hour")
-    )
-    return (spine.join(last, [*KEYS, "_hour"], "left")
-            .select(*KEYS, F.col("_hour").alias("time"), *columns))
+    step = F.expr("INTERVAL 1 HOUR")
+    following = F.lead("_hour").over(Window.partitionBy(*KEYS).orderBy("_hour"))
+    bounded = last.withColumn("_until", F.coalesce(following - step, F.col("_hour")))
+    spread = bounded.select(*KEYS, *columns, F.posexplode(
+        F.sequence(F.col("_hour"), F.col("_until"), step)).alias("_gap", "time"))
+    return spread.select(*KEYS, "time", *[
+        F.when(F.col("_gap") == 0, F.col(c)).alias(c) for c in columns
+    ])

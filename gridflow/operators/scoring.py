@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.indicators import SCORE_WEIGHTS, import_pct, sustainability_raw
+from gridflow.session import materialize
 
 FLAT_SCORE = 50.0
 
@@ -34,14 +35,18 @@ def minmax_scaled(raw: str = "sustainability_raw", lo: str = "_raw_min", hi: str
 
 def score_intervals(rows: DataFrame, keys: tuple[str, ...] = ("site_id",), *,
                     weights: tuple[float, float, float] = SCORE_WEIGHTS,
-                    flat_score: float = FLAT_SCORE) -> DataFrame:
+                    flat_score: float = FLAT_SCORE, materialized: bool = True) -> DataFrame:
     """Adds import_pct, co2_norm, sustainability_raw and sustainability.
 
     ``rows`` carry ``interconnection, actual_demand, co2emission`` and
     ``renewable_percentage``. Every row is scored against all rows sharing its
-    ``keys``, so one site's rows never change another site's scores.
+    ``keys``, so one site's rows never change another site's scores. The input
+    feeds three branches (two reductions and the scored rows); with
+    ``materialized`` it is computed once into the checkpoint folder first.
     """
     keys = list(keys)
+    if materialized:
+        rows = materialize(rows)
     scored = rows.withColumn("import_pct", import_pct(F.col("interconnection"), F.col("actual_demand")))
     co2_max = scored.groupBy(*keys).agg(F.max("co2emission").alias("_co2_max"))
     scored = scored.join(co2_max, keys, "left")

@@ -65,7 +65,7 @@ def site_day_ready_times(readings: DataFrame) -> DataFrame:
 
 def late_arrivals(readings: DataFrame, late_hours: float = 24.0) -> DataFrame:
     """Per site, day and feed with late readings: counts and the worst delay in hours."""
-    once = distinct_deliveries(readings)
+    once = distinct_deliveries(readings, "site_id", "day", "feed", "received_at")
     delay = F.timestamp_diff("MICROSECOND", day_end(F.col("day")), F.col("received_at")) / F.lit(3.6e9)
     grouped = once.withColumn("_delay", delay).groupBy("site_id", "day", "feed").agg(
         F.count("*").alias("n_rows"),
@@ -85,7 +85,8 @@ def redelivered_readings(readings: DataFrame) -> DataFrame:
 
 def conflicting_readings(readings: DataFrame) -> DataFrame:
     """Times at which one field was reported more than once in a site-day."""
-    valid = with_parsed_time(distinct_deliveries(readings)).where(is_valid())
+    once = distinct_deliveries(readings, "site_id", "day", "seq", "effective_time", "field_name", "value")
+    valid = with_parsed_time(once).where(is_valid())
     order = F.struct("seq", "reading_id")
     grouped = valid.groupBy("site_id", "day", "time", "field_name").agg(
         F.count("*").alias("n_readings"),
@@ -100,7 +101,7 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
 
 def time_format_mix(readings: DataFrame) -> DataFrame:
     """Readings and sites per feed and time layout."""
-    once = distinct_deliveries(readings).withColumn(
+    once = distinct_deliveries(readings, "feed", "site_id", "effective_time").withColumn(
         "time_format", time_format_class(F.col("effective_time")))
     return once.groupBy("feed", "time_format").agg(
         F.count("*").alias("n_readings"), F.count_distinct("site_id").alias("n_sites"))
@@ -108,7 +109,7 @@ def time_format_mix(readings: DataFrame) -> DataFrame:
 
 def parse_check(readings: DataFrame) -> DataFrame:
     """Per delivery: parsed time, whether it parsed, and whether it lies on its day."""
-    once = distinct_deliveries(readings)
+    once = distinct_deliveries(readings, "site_id", "day", "feed", "effective_time")
     time = parse_feed_time(F.col("effective_time"))
     return once.select(
         "reading_id", "site_id", "day", "feed",
@@ -122,7 +123,7 @@ def unmapped_fields(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Field names the feed catalog does not list for their feed."""
     known = catalog.select("field_name", "feed")
     unknown = readings.join(known, ["field_name", "feed"], "left_anti")
-    once = distinct_deliveries(unknown)
+    once = distinct_deliveries(unknown, "feed", "field_name", "site_id", "day")
     return once.groupBy("feed", "field_name").agg(
         F.count("*").alias("n_readings"),
         F.count_distinct("site_id").alias("n_sites"),
@@ -225,7 +226,7 @@ def feed_row_counts(readings: DataFrame, feeds: tuple[str, ...] = FEEDS) -> Data
     """Deliveries and usable readings per site, day and feed over each site's span."""
     days = reporting_spine(readings).select("site_id", "day")
     grid = days.select("site_id", "day", F.explode(F.array(*[F.lit(f) for f in feeds])).alias("feed"))
-    once = with_parsed_time(distinct_deliveries(readings))
+    once = with_parsed_time(distinct_deliveries(readings, "site_id", "day", "feed", "effective_time", "value"))
     counts = once.groupBy("site_id", "day", "feed").agg(
         F.count("*").alias("n_rows"), F.count_if(is_valid()).alias("n_values"))
     return grid.join(counts, ["site_id", "day", "feed"], "left").select(
