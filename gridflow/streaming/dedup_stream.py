@@ -48,4 +48,5 @@ def readings_dedup_stream(spark: SparkSession, source_path: str, root: str,
 
 
 def read_clean_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(READINGS).parquet(stream_layout(root)["table"])
+    table = spark.read.schema(READINGS).parquet(stream_layout(root)["table"])
+    return table.select(*READINGS.fieldNames())

@@ -111,4 +111,5 @@ def incremental_payload_stream(spark: SparkSession, source_path: str, root: str,
 
 
 def read_stream_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(EMISSIONS_TABLE).parquet(stream_layout(root)["table"])
+    table = spark.read.schema(EMISSIONS_TABLE).parquet(stream_layout(root)["table"])
+    return table.select(*EMISSIONS_TABLE.fieldNames())
