@@ -342,3 +342,62 @@ def gate_report(spark: SparkSession, base: str) -> DataFrame:
 
 def parsed_readings(spark: SparkSession, base: str) -> DataFrame:
     return with_parsed_time(tables.readings(_ready(spark), base))
+
+
+# ---- energy roll-ups ------------------------------------------------------------------------
+
+def site_daily_energy(spark: SparkSession, base: str) -> DataFrame:
+    """Daily MWh of wind, solar, demand, imports and exports and tonnes of CO2 per site."""
+    return reports.site_daily_energy(daily_emissions(spark, base))
+
+
+def zone_daily_energy(spark: SparkSession, base: str) -> DataFrame:
+    """The daily site energies summed per zone."""
+    return reports.zone_daily_energy(site_daily_energy(spark, base), tables.sites(spark, base))
+
+
+# ---- table writes of the old store and the landed responses ---------------------------------
+
+def write_legacy_migration(spark: SparkSession, base: str, table_path: str, quarantine_path: str) -> None:
+    """Writes the typed history by day and the rows left out (bad time, ambiguous, superseded)."""
+    history = tables.legacy_emissions(_ready(spark), base)
+    sinks.write_days(legacy.migrated(history), table_path)
+    sinks.replace_table(legacy.migration_quarantine(history), quarantine_path, partition=None)
+
+
+def upsert_history_table(spark: SparkSession, base: str, history_path: str, staging_root: str) -> None:
+    """Replaces, in the stored history, every site-day the readings rebuild covers.
+
+    Repeating it with the same inputs leaves the table unchanged.
+    """
+    rebuilt = daily_emissions(spark, base)
+    sinks.replace_site_days(spark, rebuilt, rebuilt.select("site_id", "day").distinct(), history_path,
+                            EMISSIONS_TABLE, staging_root)
+
+
+def build_payload_emissions_table(spark: SparkSession, base: str, table_path: str,
+                                  quarantine_path: str) -> None:
+    """Emissions rows from landed responses, by day, with unusable attempts quarantined."""
+    payloads = tables.payloads(_ready(spark), base)
+    sinks.write_days(payload_ingest.payload_emissions_rows(payloads), table_path)
+    sinks.write_days(pl.unusable_attempts(payloads).drop("body"), quarantine_path)
+
+
+def build_payload_basic_table(spark: SparkSession, base: str, table_path: str, quarantine_path: str) -> None:
+    payloads = tables.payloads(_ready(spark), base)
+    sinks.write_days(payload_ingest.payload_basic_rows(payloads), table_path)
+    sinks.write_days(pl.unusable_attempts(payloads).drop("body"), quarantine_path)
+
+
+def build_payload_monthly_table(spark: SparkSession, base: str, table_path: str, quarantine_path: str,
+                                as_of: dt.date | str | None = None) -> bool:
+    payloads = tables.payloads(_ready(spark), base)
+    sinks.write_days(pl.unusable_attempts(payloads).drop("body"), quarantine_path)
+    return sinks.replace_table(payload_ingest.payload_monthly_rows(payloads, as_of), table_path)
+
+
+def land_payload_readings(spark: SparkSession, base: str, table_path: str, quarantine_path: str) -> None:
+    """Typed readings of every usable response by day; reloading the same responses changes nothing."""
+    payloads = tables.payloads(_ready(spark), base)
+    sinks.write_days(pl.landed_readings(payloads), table_path)
+    sinks.write_days(pl.unusable_attempts(payloads).drop("body"), quarantine_path)

@@ -129,3 +129,48 @@ def net_flow_consistency(wide: DataFrame, tolerance: float = 0.001) -> DataFrame
         F.col("interconnection").isNotNull() & F.col("inter_ewic").isNotNull()
         & F.col("inter_grnlk").isNotNull() & (F.abs(diff) > F.lit(tolerance))
     ).select(*SITE_DAY, "time", "inter_ewic", "inter_grnlk", "interconnection", diff.alias("difference"))
+
+
+# Hours covered by one 15-minute row.
+INTERVAL_HOURS = 0.25
+
+
+def site_daily_energy(emissions: DataFrame) -> DataFrame:
+    """Per site-day energy in MWh and CO2 in tonnes, from the 15-minute emissions rows.
+
+    Each row covers a quarter hour, so energy is the sum of MW times 0.25 h
+    (CO2 is in tonnes per hour). Flows split into import and export energy.
+    The renewable share and CO2 intensity are ratios of the day's sums.
+    """
+    q = F.lit(INTERVAL_HOURS)
+    flow = F.col("interconnection")
+    sums = emissions.groupBy(*SITE_DAY).agg(
+        F.count("*").alias("n_intervals"),
+        (F.sum("wind") * q).alias("wind_mwh"),
+        (F.sum("solar") * q).alias("solar_mwh"),
+        (F.sum("actual_demand") * q).alias("demand_mwh"),
+        (F.sum(F.when(flow > 0, flow).otherwise(F.lit(0.0))) * q).alias("import_mwh"),
+        (F.sum(F.when(flow < 0, -flow).otherwise(F.lit(0.0))) * q).alias("export_mwh"),
+        (F.sum("co2emission") * q).alias("co2_tonnes"),
+    )
+    return _energy_ratios(sums)
+
+
+def _energy_ratios(sums: DataFrame) -> DataFrame:
+    demand = F.col("demand_mwh")
+    return sums.withColumns({
+        "renewable_share": F.try_divide(F.col("wind_mwh") + F.col("solar_mwh"), demand),
+        "co2_intensity": F.try_divide(F.col("co2_tonnes"), demand),
+    })
+
+
+def zone_daily_energy(site_energy: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per zone-day totals of the site energies, for sites in the register."""
+    zoned = site_energy.join(sites.select("site_id", norm_code(F.col("zone_code")).alias("zone_code")),
+                             "site_id", "inner")
+    sums = zoned.groupBy("zone_code", "day").agg(
+        F.count("*").alias("n_sites"),
+        *[F.sum(c).alias(c) for c in ("wind_mwh", "solar_mwh", "demand_mwh", "import_mwh", "export_mwh",
+                                      "co2_tonnes")],
+    )
+    return _energy_ratios(sums)
