@@ -39,9 +39,20 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def clustered_by_day(df: DataFrame, partition: str = "day") -> DataFrame:
+    """Rows range-partitioned by day, then site, so each task writes few day folders.
+
+    Without it every task writes a file into every day it holds, so a write
+    produces tasks x days small files. Range partitioning keeps a large day
+    split over several tasks by site, so no task receives a whole day.
+    """
+    keys = [F.col(partition)] + ([F.col("site_id")] if "site_id" in df.columns else [])
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def write_days(df: DataFrame, path: str, partition: str = "day", fmt: str = "parquet") -> None:
     """Writes ``df`` partitioned by day, replacing only the days it contains."""
-    (df.sortWithinPartitions(partition)
+    (clustered_by_day(df, partition)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition)
@@ -50,7 +61,7 @@ def write_days(df: DataFrame, path: str, partition: str = "day", fmt: str = "par
 
 
 def append_days(df: DataFrame, path: str, partition: str = "day") -> None:
-    df.write.mode("append").partitionBy(partition).parquet(path)
+    clustered_by_day(df, partition).write.mode("append").partitionBy(partition).parquet(path)
 
 
 def replace_table(df: DataFrame, path: str, partition: str | None = "day") -> bool:
@@ -85,7 +96,8 @@ def replace_site_days(spark: SparkSession, fresh: DataFrame, touched: DataFrame,
         merged = kept.select(*schema.fieldNames()).unionByName(merged)
     staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy("day").parquet(staging)
-    write_days(spark.read.schema(schema).parquet(staging), path)
+    (spark.read.schema(schema).parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
     remove_own_folder(spark, staging)
 
 
@@ -100,7 +112,7 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 def write_csv_days(df: DataFrame, path: str, partition: str = "day") -> None:
     """CSV with a header, one folder per data day, times as ``yyyy-MM-dd HH:mm:ss``."""
-    (csv_ready(df).sortWithinPartitions(partition, *[c for c in ("site_id", "time") if c in df.columns])
+    (clustered_by_day(csv_ready(df), partition)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("header", True)

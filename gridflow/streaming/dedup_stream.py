@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.functions.text import norm_code
 from gridflow.schemas import READINGS
-from gridflow.sources.sinks import append_days, path_exists
+from gridflow.sources.sinks import path_exists
 from gridflow.streaming.site_day_streams import stream_layout
 
 
@@ -35,7 +35,7 @@ def readings_dedup_stream(spark: SparkSession, source_path: str, root: str,
             stored = (spark.read.schema(READINGS).parquet(paths["table"])
                       .join(days, "day", "left_semi").select("reading_id"))
             fresh = fresh.join(stored, "reading_id", "left_anti")
-        append_days(fresh, paths["table"])
+        fresh.write.mode("append").partitionBy("day").parquet(paths["table"])
 
     query = (reader.parquet(source_path).writeStream
              .foreachBatch(process)

@@ -51,8 +51,6 @@ def run_site_day_stream(spark: SparkSession, source: DataFrame, source_schema: S
     landed_schema = _landed_schema(source_schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch_id").parquet(paths["landed"]))
