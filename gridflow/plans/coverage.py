@@ -76,11 +76,14 @@ def late_arrivals(readings: DataFrame, late_hours: float = 24.0) -> DataFrame:
 
 
 def redelivered_readings(readings: DataFrame) -> DataFrame:
-    """Deliveries stored more than once, with their number of copies."""
-    return readings.groupBy("reading_id").agg(
-        F.count("*").alias("copies"),
-        F.first("site_id").alias("site_id"), F.first("day").alias("day"), F.first("feed").alias("feed"),
-    ).where(F.col("copies") > 1).select("reading_id", "site_id", "day", "feed", "copies")
+    """Deliveries stored more than once, with their number of copies.
+
+    Copies repeat the whole row, so site, day and feed are grouping keys of
+    a hash aggregation rather than values picked from each group.
+    """
+    return (readings.groupBy("reading_id", "site_id", "day", "feed")
+            .agg(F.count("*").alias("copies"))
+            .where(F.col("copies") > 1))
 
 
 def conflicting_readings(readings: DataFrame) -> DataFrame:

@@ -44,8 +44,9 @@ def on_day(df: DataFrame, day: dt.date | str | None, column: str = "time") -> Da
         day = dt.date.fromisoformat(day)
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
-    return df.where((F.col(column) >= F.lit(start).cast("timestamp_ntz"))
-                    & (F.col(column) < F.lit(end).cast("timestamp_ntz")))
+    # Bounds are built from text: a Python datetime literal would pass through a time zone.
+    return df.where((F.col(column) >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
+                    & (F.col(column) < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")))
 
 
 def legacy_scores(legacy: DataFrame, day: dt.date | str | None = None) -> DataFrame:
