@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 ISO_T = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 ISO_SPACE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DAY_MONTH = r"^(\d{2})-([A-Za-z]{3})-(\d{4}) (\d{2}:\d{2}:\d{2})$"
+ISO_EITHER = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}$"
+DAY_MONTH = r"^\d{2}-[A-Za-z]{3}-\d{4} \d{2}:\d{2}:\d{2}$"
 
 # English month abbreviations in calendar order; position + 1 is the month.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -30,19 +31,11 @@ def _iso_to_ntz(text: Column) -> Column:
 
 
 def _day_month_as_iso(text: Column) -> Column:
-    month = F.array_position(
-        F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.regexp_extract(text, DAY_MONTH, 2))
-    )
-    return F.when(
-        month > 0,
-        F.format_string(
-            "%s-%02d-%s %s",
-            F.regexp_extract(text, DAY_MONTH, 3),
-            month.cast("int"),
-            F.regexp_extract(text, DAY_MONTH, 1),
-            F.regexp_extract(text, DAY_MONTH, 4),
-        ),
-    )
+    """``05-Jan-2026 00:15:00`` as ``2026-01-05 00:15:00``; the layout has fixed positions."""
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.substring(text, 4, 3)))
+    return F.when(month > 0, F.concat(
+        F.substring(text, 8, 4), F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-"),
+        F.substring(text, 1, 2), F.lit(" "), F.substring(text, 13, 8)))
 
 
 def time_layout(text: Column) -> Column:
@@ -59,7 +52,7 @@ def parse_feed_time(text: Column) -> Column:
     """Feed time text to ``TIMESTAMP_NTZ``; NULL when it does not parse."""
     t = F.trim(text)
     return (
-        F.when(t.rlike(ISO_T) | t.rlike(ISO_SPACE), _iso_to_ntz(t))
+        F.when(t.rlike(ISO_EITHER), _iso_to_ntz(t))
         .when(t.rlike(DAY_MONTH), _iso_to_ntz(_day_month_as_iso(t)))
     )
 
@@ -76,7 +69,7 @@ def time_format_class(text: Column) -> Column:
 def parse_stored_time(text: Column) -> Column:
     """Time text of the old emissions store (ISO with space or ``T``) to NTZ."""
     t = F.trim(text)
-    return F.when(t.rlike(ISO_T) | t.rlike(ISO_SPACE), _iso_to_ntz(t))
+    return F.when(t.rlike(ISO_EITHER), _iso_to_ntz(t))
 
 
 def hour_start(ts: Column) -> Column:
