@@ -87,3 +87,8 @@ def hh_mm(ts: Column) -> Column:
 def day_end(day: Column) -> Column:
     """Midnight that ends a requested day (the next date at 00:00)."""
     return F.date_add(day, 1).cast("timestamp_ntz")
+
+
+def day_label(day: Column) -> Column:
+    """A date as ``05-Apr-2026`` for display; order and compare the date itself."""
+    return F.date_format(day, "dd-MMM-yyyy")
