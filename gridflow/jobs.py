@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridflow import session as gs
 from gridflow.operators.pivot import pivot_wide
-from gridflow.operators.readings import conform, with_parsed_time
+from gridflow.operators.readings import conform
 from gridflow.operators.resample import hourly_last
 from gridflow.plans import coverage, ingest, legacy, payload_ingest, reports, scores
 from gridflow.plans.ingest import as_of_date, trailing_days
@@ -340,9 +340,6 @@ def gate_report(spark: SparkSession, base: str) -> DataFrame:
     return complete_site_days(spark, base).where("NOT complete_emissions")
 
 
-def parsed_readings(spark: SparkSession, base: str) -> DataFrame:
-    return with_parsed_time(tables.readings(_ready(spark), base))
-
 
 # ---- energy roll-ups ------------------------------------------------------------------------
 

@@ -36,11 +36,6 @@ def distinct_deliveries(readings: DataFrame, *columns: str) -> DataFrame:
     return readings.distinct()
 
 
-def valid_readings(readings: DataFrame) -> DataFrame:
-    """Readings of one delivery each, with a parsed time and a real value."""
-    return with_parsed_time(distinct_deliveries(readings)).where(is_valid())
-
-
 def conform(readings: DataFrame) -> DataFrame:
     """Clean typed copy: one row per delivery, normalised zone, parsed time."""
     parsed = with_parsed_time(distinct_deliveries(readings))

@@ -107,8 +107,7 @@ def history_calendar(hourly: DataFrame) -> DataFrame:
 
 def zero_fill_audit(prefill: DataFrame) -> DataFrame:
     """Per emissions site-day: absent columns and the gaps the final fill turns into 0."""
-    absent_names = {"wind": "wind", "solar": "solar", "actual_demand": "actual_demand",
-                    "interconnection": "interconnection", "co2emission": "co2emission"}
+    absent_names = ["wind", "solar", "actual_demand", "interconnection", "co2emission"]
     filled = {"filled_wind": "wind", "filled_solar": "solar", "filled_demand": "actual_demand",
               "filled_interconnection": "interconnection", "filled_co2": "co2emission",
               "filled_percentage": "renewable_percentage"}

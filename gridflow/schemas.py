@@ -8,7 +8,6 @@ All measures are doubles and all clock times are naive (``TIMESTAMP_NTZ``).
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -157,17 +156,3 @@ EMISSIONS_TABLE = _schema(
     ("renewable_percentage", DoubleType()),
     ("interconnection_status", StringType()),
 )
-
-# Elements of the Rows array of a feed response, once flattened.
-PAYLOAD_ROW = _schema(
-    ("payload_id", LongType()),
-    ("seq", LongType()),
-    ("site_id", LongType()),
-    ("day", DateType()),
-    ("feed", StringType()),
-    ("effective_time", StringType()),
-    ("field_name", StringType()),
-    ("value", DoubleType()),
-)
-
-DAY_LIST = ArrayType(DateType())

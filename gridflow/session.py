@@ -7,7 +7,6 @@ the jobs pin the session zone to UTC, where that routing is the identity.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -82,12 +81,3 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     base = shared_dir(spark)
     return f"{base}/gridflow/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Path without a ``file:`` scheme, for local file system checks."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
