@@ -3,8 +3,9 @@
 Each job takes a session and the folder holding ``grid_readings.parquet``,
 ``feed_payloads.parquet``, ``legacy_emissions.parquet``, ``grid_sites.parquet``
 and ``feed_fields.parquet``, and returns a lazy DataFrame; nothing is collected
-to the driver. Jobs whose result is a written table (exports, streams) write
-under a fresh folder in the cluster's shared folder and return what they wrote.
+to the driver. A job whose result is a written table (the CSV export) writes
+under a fresh folder in the cluster's shared folder and returns what it wrote. The
+write-side jobs at the end take their target paths as arguments.
 """
 
 from __future__ import annotations
