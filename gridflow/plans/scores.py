@@ -26,8 +26,13 @@ SCORED_LEGACY_COLUMNS = [
 
 
 def interval_scores(emissions: DataFrame) -> DataFrame:
-    """Scores of emissions rows per site, one row per (site_id, day, time)."""
-    return score_intervals(emissions).select(
+    """Scores of emissions rows per site, one row per (site_id, day, time).
+
+    Only the score's inputs are kept before the input is materialised.
+    """
+    inputs = emissions.select("site_id", "day", "time", "interconnection", "actual_demand",
+                              "co2emission", "renewable_percentage")
+    return score_intervals(inputs).select(
         "site_id", "day", "time", "renewable_percentage", "import_pct", "co2_norm",
         "sustainability_raw", "sustainability")
 
