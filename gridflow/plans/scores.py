@@ -56,7 +56,8 @@ def on_day(df: DataFrame, day: dt.date | str | None, column: str = "time") -> Da
 
 def legacy_scores(legacy: DataFrame, day: dt.date | str | None = None) -> DataFrame:
     """Every stored row of the old emissions table, scored against its site's history."""
-    rows = typed_legacy(legacy).where(F.col("time").isNotNull())
+    rows = (typed_legacy(legacy).where(F.col("time").isNotNull())
+            .select(*SCORED_LEGACY_COLUMNS[:10]))
     scored = score_intervals(rows).select(*SCORED_LEGACY_COLUMNS)
     return on_day(scored, day)
 
