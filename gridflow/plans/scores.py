@@ -18,11 +18,13 @@ from gridflow.functions.timeparse import hh_mm
 from gridflow.operators.scoring import score_intervals
 from gridflow.plans.legacy import typed_legacy
 
-SCORED_LEGACY_COLUMNS = [
+# Stored columns a scored legacy row keeps, then the score columns added to them.
+LEGACY_SCORE_INPUTS = [
     "site_id", "time", "day", "source_file", "wind", "solar", "actual_demand", "interconnection",
-    "co2emission", "renewable_percentage", "import_pct", "co2_norm", "sustainability_raw",
-    "sustainability",
+    "co2emission", "renewable_percentage",
 ]
+SCORED_LEGACY_COLUMNS = [*LEGACY_SCORE_INPUTS, "import_pct", "co2_norm", "sustainability_raw",
+                         "sustainability"]
 
 
 def interval_scores(emissions: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def on_day(df: DataFrame, day: dt.date | str | None, column: str = "time") -> Da
 def legacy_scores(legacy: DataFrame, day: dt.date | str | None = None) -> DataFrame:
     """Every stored row of the old emissions table, scored against its site's history."""
     rows = (typed_legacy(legacy).where(F.col("time").isNotNull())
-            .select(*SCORED_LEGACY_COLUMNS[:10]))
+            .select(*LEGACY_SCORE_INPUTS))
     scored = score_intervals(rows).select(*SCORED_LEGACY_COLUMNS)
     return on_day(scored, day)
 
