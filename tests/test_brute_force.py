@@ -184,3 +184,43 @@ def test_builds_follow_their_rules(spark, draws):
     want_b = _expected_basic(rows)
     assert set(got_b) == set(want_b)
     assert all(_close(got_b[k], want_b[k]) for k in want_b)
+
+
+def _expected_hourly(rows):
+    wide = _wide(rows, BASIC_FIELDS, "mean", BASIC_FEEDS)
+    by_day = defaultdict(list)
+    for (site, day, t), r in wide.items():
+        by_day[(site, day)].append((t, r))
+    out = {}
+    for (site, day), items in by_day.items():
+        hours = [t.replace(minute=0, second=0) for t, _ in items]
+        h, last = min(hours), max(hours)
+        while h <= last:
+            inside = sorted((t, r) for t, r in items if h <= t < h + dt.timedelta(hours=1))
+            row = {}
+            for col in BASIC_FIELDS.values():
+                vals = [r[col] for _, r in inside if r[col] is not None]
+                row[col] = vals[-1] if vals else None
+            out[(site, day, h)] = row
+            h += dt.timedelta(hours=1)
+    labelled = {}
+    for key, r in out.items():
+        ratio = _div(None if r["wind"] is None or r["solar"] is None else r["wind"] + r["solar"],
+                     r["actual_demand"])
+        labelled[key] = (r["solar"], r["wind"], r["actual_demand"], r["inter_ewic"], r["inter_grnlk"],
+                         r["interconnection"], ratio)
+    return labelled
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(reading, min_size=1, max_size=40))
+def test_hourly_build_follows_its_rules(spark, draws):
+    rows = _rows(draws)
+    readings = spark.createDataFrame(rows, READINGS)
+    hourly = ingest.monthly_rows(readings, as_of=DAYS[-1] + dt.timedelta(days=1), n_days=30)
+    cols = ["solar", "wind", "actual_demand", "inter_ewic", "inter_grnlk", "interconnection",
+            "renewable_ratio"]
+    got = {(r["site_id"], r["day"], r["time"]): tuple(r[c] for c in cols) for r in hourly.collect()}
+    want = _expected_hourly(rows)
+    assert set(got) == set(want)
+    assert all(_close(got[k], want[k]) for k in want)
