@@ -68,6 +68,8 @@ JOBS = {
     "feed_request_plan": (jobs.feed_request_plan, ["site_id", "day", "feed"]),
     "refetch_queue": (jobs.refetch_queue, ["site_id", "day", "feed"]),
     "inactive_site_payloads": (jobs.inactive_site_payloads, SD),
+    "payload_readings_land": (jobs.payload_readings_land, ["payload_id", "seq"]),
+    "payload_monthly_backfill": (jobs.payload_monthly, SDT),
     "site_daily_energy": (jobs.site_daily_energy, SD),
     "zone_daily_energy": (jobs.zone_daily_energy, ["zone_code", "day"]),
 }
