@@ -26,13 +26,10 @@ _PRIME = np.uint64(0x9E3779B97F4A7C55)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C55, -1, 1 << 64))
 
 
-def _byte_codes() -> np.ndarray:
-    codes = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64)
-    codes[65:91] = codes[97:123]
-    return codes
-
-
-_CODES = _byte_codes()
+#: What a byte adds to a hash: with and without regard to the case of A-Z.
+EXACT = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64)
+FOLDED = EXACT.copy()
+FOLDED[65:91] = FOLDED[97:123]
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 #: Byte classes: what belongs to a word.
@@ -108,26 +105,29 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = end
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = NOT_SPACE):
-    """Byte ranges of the words of a chunk; no word crosses from one text into the next."""
+def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = NOT_SPACE, cuts: np.ndarray | None = None):
+    """Byte ranges of the words of a chunk; no word crosses from one text into the next.
+
+    ``cuts`` marks bytes before which a word ends even without a byte outside of words.
+    """
     member = inside[data]
     opens = member.copy()
-    opens[1:] &= ~member[:-1]
+    opens[1:] &= ~member[:-1] if cuts is None else ~member[:-1] | cuts[1:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     opens[edges] = member[edges]
     closes = member.copy()
-    closes[:-1] &= ~member[1:]
+    closes[:-1] &= ~member[1:] if cuts is None else ~member[1:] | cuts[1:]
     closes[edges - 1] = member[edges - 1]
     return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
 
-def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte ranges, blind to the case of A-Z, from one running sum."""
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = FOLDED) -> np.ndarray:
+    """64-bit hashes of byte ranges from one running sum; by default blind to the case of A-Z."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     powers, inverses = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.multiply(_CODES[data], powers[:len(data)], out=sums[1:])
+    np.multiply(codes[data], powers[:len(data)], out=sums[1:])
     np.add.accumulate(sums, out=sums)
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
