@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.llm import decontamination, language_id, mixing, ngram_join, token_files, toxicity, url_filter, vector_search
+from gridflow.llm import decontamination, language_id, line_dedup, mixing, ngram_join, token_files, toxicity, url_filter, vector_search
 from gridflow.llm.corpus import table
 
 URL_RULES = (
@@ -68,3 +68,8 @@ def exact_top_k_search(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = table(spark, folder, "embeddings")
     return vector_search.top_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without later copies of line runs of fifty words or more."""
+    return line_dedup.without_repeated_lines(table(spark, folder, "documents"))
