@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.llm import decontamination, language_id, line_dedup, mixing, ngram_join, token_files, toxicity, url_filter, vector_search
+from gridflow.llm import decontamination, language_id, language_model, line_dedup, mixing, ngram_join, token_files, toxicity, url_filter, vector_search
 from gridflow.llm.corpus import table
 
 URL_RULES = (
@@ -73,3 +73,8 @@ def exact_top_k_search(spark: SparkSession, folder: str) -> DataFrame:
 def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without later copies of line runs of fifty words or more."""
     return line_dedup.without_repeated_lines(table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under a model of the corpus."""
+    return language_model.score_documents(table(spark, folder, "documents"))
