@@ -52,6 +52,16 @@ class Scratch:
                 self._written.discard(name)
 
 
+def without(docs: DataFrame, rejected: DataFrame, job: str) -> DataFrame:
+    """``docs`` without the rows whose doc_id is in ``rejected``; rows without a doc_id stay.
+
+    The ids are written first, so that Spark knows their size: it sends a short list to the documents and
+    shuffles only for a long one.
+    """
+    ids = Scratch(docs.sparkSession, job).write(rejected.select(F.col("doc_id").alias("_id")).distinct(), "rejected")
+    return docs.join(ids, docs["doc_id"] == ids["_id"], "left_anti")
+
+
 def _packed(counts: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
     for block in range(0, len(counts), BLOCK):
         part = counts[block:block + BLOCK]

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.llm.corpus import summed_counts
+from gridflow.llm.corpus import summed_counts, without
 from gridflow.llm.words import LETTERS, SHINGLE_WORDS, distinct_by_doc, mix, offsets_of, shingles, words
 
 PERCENT = 80
@@ -124,5 +124,4 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, percent: int = PERCEN
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; rows without a doc_id stay."""
-    leaked = contained_items(docs, benchmark, percent).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return without(docs, contained_items(docs, benchmark, percent), "decontamination")

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.llm.corpus import fold
+from gridflow.llm.corpus import fold, without
 from gridflow.llm.words import LETTERS, find_words, hash_ranges, text_chunks
 
 #: Longer pieces of the vocabulary are not used.
@@ -213,3 +213,8 @@ def identify_languages(docs: DataFrame, vocabulary: str, sample: int = SAMPLE_DO
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.drop("lang").mapInArrow(run, f"doc_id {kind}, held_out boolean, lang_pred string, score double")
+
+
+def documents_with_language(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``docs`` without the documents in which no language can be told."""
+    return without(docs, identify_languages(docs, vocabulary).where("lang_pred = 'und'"), "language_id")

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.llm.components import connected_components
-from gridflow.llm.corpus import Scratch, summed_counts
+from gridflow.llm.corpus import Scratch, summed_counts, without
 from gridflow.llm.words import (binary_column, distinct_by_doc, list_column, mix, offsets_of, shingles, words)
 
 PERCENT = 80
@@ -200,6 +200,11 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def first_of_each_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with only the smallest doc_id of each group of similar documents."""
+    return without(docs, similar_groups(docs, percent).where("doc_id <> component_id"), "ngram_join")
+
+
 def _pairs_with_hubs(shared: DataFrame) -> DataFrame:
     """Each document with the first and with the most central document of every prefix shingle it shares."""
     central = shared.join(shared.groupBy("doc_id").agg(F.count("*").alias("common")), "doc_id")
