@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridflow.functions.text import strip
+
 # A plain decimal number: optional sign, digits, optional fraction. No
 # exponent, no thousands separator, no NaN or infinity words.
 PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
@@ -17,17 +19,17 @@ def nan_to_null(c: Column) -> Column:
 
 def is_plain_decimal(text: Column) -> Column:
     """True when the trimmed text is a plain decimal number."""
-    return F.coalesce(F.trim(text).rlike(PLAIN_DECIMAL), F.lit(False))
+    return F.coalesce(strip(text).rlike(PLAIN_DECIMAL), F.lit(False))
 
 
 def is_padded(text: Column) -> Column:
     """True when the text carries white space around it."""
-    return F.coalesce(F.trim(text) != text, F.lit(False))
+    return F.coalesce(strip(text) != text, F.lit(False))
 
 
 def coerce_decimal_text(text: Column) -> Column:
     """Text to double: plain decimals after trimming parse, anything else is NULL."""
-    t = F.trim(text)
+    t = strip(text)
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
@@ -44,9 +46,14 @@ def cap_above(c: Column, limit: float) -> Column:
 def plain_decimal_text(c: Column) -> Column:
     """A double written in plain decimal notation, never with an exponent.
 
-    Doubles are formatted through a wide decimal, which keeps their shortest
-    decimal representation, and trailing zeros of the fraction are removed.
+    The digits are those of the shortest text that reads back as the same double; only the point moves.
     """
-    text = c.cast("decimal(38,18)").cast("string")
-    text = F.regexp_replace(text, r"(\.\d*?)0+$", "$1")
-    return F.regexp_replace(text, r"\.$", ".0")
+    text = c.cast("string")
+    sign, whole, fraction = (F.regexp_extract(text, r"^(-?)(\d+)\.(\d+)E(-?\d+)$", k) for k in (1, 2, 3))
+    power = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    digits = F.regexp_replace(F.concat(whole, fraction), r"(?<=.)0+$", "")
+    large = F.concat(sign, F.rpad(digits, power + 1, "0"), F.lit(".0"))
+    inside = F.concat(sign, F.substring(digits, F.lit(1), power + 1), F.lit("."), F.substring(digits, power + 2, F.length(digits)))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return (F.when(power.isNull(), text).when(power < 0, small)
+            .when(F.length(digits) <= power + 1, large).otherwise(inside))

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridflow.functions.text import strip
+
 ISO_T = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 ISO_SPACE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 ISO_EITHER = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}$"
@@ -40,7 +42,7 @@ def _day_month_as_iso(text: Column) -> Column:
 
 def time_layout(text: Column) -> Column:
     """Layout of a trimmed time text: iso_t, iso_space, day_month, or NULL."""
-    t = F.trim(text)
+    t = strip(text)
     return (
         F.when(t.rlike(ISO_T), F.lit("iso_t"))
         .when(t.rlike(ISO_SPACE), F.lit("iso_space"))
@@ -50,7 +52,7 @@ def time_layout(text: Column) -> Column:
 
 def parse_feed_time(text: Column) -> Column:
     """Feed time text to ``TIMESTAMP_NTZ``; NULL when it does not parse."""
-    t = F.trim(text)
+    t = strip(text)
     return (
         F.when(t.rlike(ISO_EITHER), _iso_to_ntz(t))
         .when(t.rlike(DAY_MONTH), _iso_to_ntz(_day_month_as_iso(t)))
@@ -68,7 +70,7 @@ def time_format_class(text: Column) -> Column:
 
 def parse_stored_time(text: Column) -> Column:
     """Time text of the old emissions store (ISO with space or ``T``) to NTZ."""
-    t = F.trim(text)
+    t = strip(text)
     return F.when(t.rlike(ISO_EITHER), _iso_to_ntz(t))
 
 

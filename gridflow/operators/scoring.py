@@ -1,11 +1,10 @@
 """Sustainability score of intervals, normalised against each site's history.
 
 The score needs two per-site reductions (the CO2 maximum, then the minimum and
-maximum raw score). Each is a grouped aggregation with a map-side combine,
-joined back on the site key. The per-site tables have one row per site; the
-adaptive planner measures them at run time and broadcasts them when they are
-small, and splits a hot site's partition otherwise. A window partitioned by
-site alone is avoided on purpose: it would put all rows of a site in one task.
+maximum raw score). Both are grouped first by site-day and then by site, and the
+per-site figures go back onto the small table of site-days. The rows join that table
+on site and day, so they stay spread evenly by site-day: no task holds a whole
+site, and one partitioning serves both joins.
 """
 
 from __future__ import annotations
@@ -33,6 +32,15 @@ def minmax_scaled(raw: str = "sustainability_raw", lo: str = "_raw_min", hi: str
             .otherwise((F.col(raw) - F.col(lo)) / (F.col(hi) - F.col(lo)) * F.lit(100.0)))
 
 
+def _with_history(rows: DataFrame, keys: list[str], figures: dict) -> DataFrame:
+    """Adds reductions over all rows of each key, brought back by key and, where rows have one, day."""
+    spread = [*keys, *(["day"] if "day" in rows.columns else [])]
+    by_day = rows.groupBy(*spread).agg(*(reduce(column).alias(name) for name, (reduce, column) in figures.items()))
+    whole = by_day.groupBy(*keys).agg(*(reduce(name).alias(name) for name, (reduce, _) in figures.items()))
+    days = by_day.select(*spread).join(whole, keys)
+    return rows.join(days, spread, "left")
+
+
 def score_intervals(rows: DataFrame, keys: tuple[str, ...] = ("site_id",), *,
                     weights: tuple[float, float, float] = SCORE_WEIGHTS,
                     flat_score: float = FLAT_SCORE, materialized: bool = True) -> DataFrame:
@@ -48,16 +56,12 @@ def score_intervals(rows: DataFrame, keys: tuple[str, ...] = ("site_id",), *,
     if materialized:
         rows = materialize(rows)
     scored = rows.withColumn("import_pct", import_pct(F.col("interconnection"), F.col("actual_demand")))
-    co2_max = scored.groupBy(*keys).agg(F.max("co2emission").alias("_co2_max"))
-    scored = scored.join(co2_max, keys, "left")
+    scored = _with_history(scored, keys, {"_co2_max": (F.max, "co2emission")})
     scored = scored.withColumn("co2_norm", co2_normalised()).drop("_co2_max")
     scored = scored.withColumn(
         "sustainability_raw",
         sustainability_raw(F.col("renewable_percentage"), F.col("import_pct"), F.col("co2_norm"), weights),
     )
-    bounds = scored.groupBy(*keys).agg(
-        F.min("sustainability_raw").alias("_raw_min"), F.max("sustainability_raw").alias("_raw_max")
-    )
-    scored = scored.join(bounds, keys, "left")
+    scored = _with_history(scored, keys, {"_raw_min": (F.min, "sustainability_raw"), "_raw_max": (F.max, "sustainability_raw")})
     return (scored.withColumn("sustainability", minmax_scaled(flat_score=flat_score))
             .drop("_raw_min", "_raw_max"))

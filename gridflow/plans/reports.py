@@ -69,10 +69,10 @@ def import_dependency_peaks(basic: DataFrame) -> DataFrame:
 
 
 def recent_rows(basic: DataFrame, n: int = 50) -> DataFrame:
-    """The newest ``n`` rows of each site, ranked from the newest."""
+    """The newest ``n`` rows of each site, ranked from the newest and returned oldest first."""
     ranked = top_n_per_key(basic, ["site_id"], [F.col("time").desc(), F.col("day").desc()], n,
                            "rank_recent")
-    return ranked.select(*BASIC_COLUMNS, F.col("rank_recent").cast("int"))
+    return ranked.select(*BASIC_COLUMNS, F.col("rank_recent").cast("int")).orderBy("site_id", F.desc("rank_recent"))
 
 
 def earliest_rows(emissions: DataFrame, n: int = 10) -> DataFrame:

@@ -87,7 +87,7 @@ def dashboard_series(scored: DataFrame) -> DataFrame:
     packed = _ordered_group(scored, fields)
     arrays = {name: F.transform("_rows", _zero_filled(name)) for name in fields}
     scored_only = F.filter("_rows", lambda r: r["sustainability"].isNotNull())
-    latest = F.coalesce(F.element_at(scored_only, -1)["sustainability"], F.lit(0.0))
+    latest = F.coalesce(F.try_element_at(scored_only, F.lit(-1))["sustainability"], F.lit(0.0))
     return packed.select(
         "site_id", "day",
         F.transform("_rows", lambda r: hh_mm(r["time"])).alias("time"),

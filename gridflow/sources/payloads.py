@@ -17,16 +17,20 @@ OK = "ok"
 # Failure kinds in the order the rules are tried.
 OUTCOMES = ("timeout", "http_error", "bad_json", "no_rows", "empty_rows", "no_effective_time", OK)
 
+_END_OF_BODY = "end-of-body"
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parse_attempts(payloads: DataFrame) -> DataFrame:
     """Adds ``_rows`` (the Rows array, or NULL), ``outcome`` and ``n_elements``."""
-    parsed = payloads.withColumn("_body", F.try_parse_json(F.col("body")))
+    # a marker after the body shows whether the parser read all of it
+    parsed = payloads.withColumn("_body", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END_OF_BODY}"]'))))
+    complete = F.try_variant_get(F.col("_body"), "$[1]", "string") == _END_OF_BODY
     parsed = parsed.withColumns({
-        "_rows": F.try_variant_get(F.col("_body"), "$.Rows", "array<variant>"),
-        "_is_object": F.coalesce(F.schema_of_variant(F.col("_body")).startswith("OBJECT"),
-                                 F.lit(False)),
+        "_rows": F.try_variant_get(F.col("_body"), "$[0].Rows", "array<variant>"),
+        "_is_object": F.coalesce(
+            complete & F.schema_of_variant(F.try_variant_get(F.col("_body"), "$[0]", "variant")).startswith("OBJECT"),
+            F.lit(False)),
     }).drop("_body")
     has_time = F.exists(
         F.col("_rows"),

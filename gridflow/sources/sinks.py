@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
 from gridflow.functions.numeric import plain_decimal_text
+from gridflow.session import materialize
 
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -71,7 +72,7 @@ def replace_table(df: DataFrame, path: str, partition: str | None = "day") -> bo
     the emptiness test and the write read the same materialised rows.
     Returns whether the table was replaced.
     """
-    data = df.checkpoint(eager=True)
+    data = materialize(df)
     if data.isEmpty():
         return False
     writer = data.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -98,6 +99,11 @@ def replace_site_days(spark: SparkSession, fresh: DataFrame, touched: DataFrame,
     merged.write.mode("overwrite").partitionBy("day").parquet(staging)
     (spark.read.schema(schema).parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    # a day that lost its last row is not in the staged rows: its partition becomes an empty one
+    left = spark.read.schema(schema).parquet(staging).select("day").distinct()
+    blank = spark.createDataFrame([], StructType([f for f in schema.fields if f.name != "day"]))
+    for row in days.join(left, "day", "left_anti").collect():
+        blank.write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={row['day']}")
     remove_own_folder(spark, staging)
 
 
