@@ -30,7 +30,7 @@ from gridflow.llm.words import CHUNK_DOCS, Words, words
 #: Context classes; class 0 is the start of a text.
 CONTEXTS = 64
 #: Text bytes per vocabulary shard, and documents per group that a shard is scored against.
-SHARD_BYTES = 48 << 20
+SHARD_BYTES = 24 << 20
 GROUP_DOCS = 1 << 22
 #: How many rounds update the table totals; sweeps per round; samples that the last round averages.
 ROUNDS = 2
@@ -235,7 +235,7 @@ def _totals(counts: DataFrame) -> Totals:
 
 
 def _score_shard(postings: pd.DataFrame, counts: pd.DataFrame, totals: Totals) -> pd.DataFrame:
-    """What a shard's words add to the known tokens and to both scores of each document."""
+    """What a shard's words add to the known tokens and to both scores of each document, one row per chunk."""
     out = []
     blank = {"shard": 0, "known": b"", "word": b"", "context": b"", "count": b""}
     shard = Shard(counts.iloc[0] if len(counts) else pd.Series(blank), totals)
@@ -261,12 +261,21 @@ def _score_shard(postings: pd.DataFrame, counts: pd.DataFrame, totals: Totals) -
 
         entry = np.repeat(np.arange(len(word)), np.frombuffer(row.entries, np.uint16))
         doc, times = np.frombuffer(row.docs, np.uint16), np.frombuffer(row.times, np.uint32)
-        total = lambda x: np.bincount(doc, times * x)
+        sums = [np.bincount(doc, times * x[entry]) for x in (known[word], np.log10((count[word] + 0.5) / space), np.log10(chance))]
         here = np.unique(doc)
-        out.append(pd.DataFrame({
-            "chunk": row.chunk, "doc": here, "n_known": total(known[word][entry])[here].astype(np.int64),
-            "base_score": total(np.log10((count[word] + 0.5) / space)[entry])[here], "score": total(np.log10(chance)[entry])[here]}))
-    return pd.concat(out) if out else pd.DataFrame({"chunk": [], "doc": [], "n_known": [], "base_score": [], "score": []})
+        out.append({"chunk": row.chunk, "docs": here.astype(np.uint16).tobytes(), "sums": np.stack(sums)[:, here].tobytes()})
+    return pd.DataFrame(out, columns=["chunk", "docs", "sums"])
+
+
+def _sum_chunk(headers: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+    """The documents of a chunk with what all shards add to them."""
+    header = headers.iloc[0]
+    total = np.zeros((3, len(header["sizes"])))
+    for docs, sums in zip(found["docs"], found["sums"]):
+        docs = np.frombuffer(docs, np.uint16)
+        total[:, docs] += np.frombuffer(sums).reshape(3, -1)
+    return pd.DataFrame({"doc_id": pd.array(header["doc_ids"], "Int64"), "held_out": header["held_out"], "n_tokens": header["sizes"],
+                         "n_known": total[0].round().astype(np.int64), "base_score": total[1], "score": total[2]})
 
 
 def score_documents(docs: DataFrame, held_out_fold: int = 1, shard_bytes: int = SHARD_BYTES,
@@ -291,9 +300,10 @@ def score_documents(docs: DataFrame, held_out_fold: int = 1, shard_bytes: int =
     dealt = counts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).groupBy("shard", "part")
     found = (of_words.select("shard", "part", "chunk", "words", "pairs", "contexts", "entries", "docs", "times").groupBy("shard", "part")
              .cogroup(dealt).applyInPandas(lambda p, c: _score_shard(p, c, totals.value),
-                                           "chunk long, doc int, n_known long, base_score double, score double"))
-    found = found.groupBy("chunk", "doc").agg(*(F.sum(c).alias(c) for c in ("n_known", "base_score", "score")))
-    rows = (postings.where("shard < 0").select("chunk", F.posexplode(F.arrays_zip("doc_ids", "held_out", "sizes")).alias("doc", "x"))
-            .select("chunk", "doc", F.col("x.doc_ids").alias("doc_id"), "x.held_out", F.col("x.sizes").cast("long").alias("n_tokens")))
-    return rows.join(found, ["chunk", "doc"]).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(totals.value.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+                                           "chunk long, docs binary, sums binary"))
+    headers = postings.where("shard < 0").select("chunk", "doc_ids", "held_out", "sizes")
+    headers = headers.toDF(*(f"h_{c}" for c in headers.columns)).toDF(*headers.columns)
+    scores = headers.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInPandas(
+        _sum_chunk, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(totals.value.tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score")
