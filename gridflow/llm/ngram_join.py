@@ -181,10 +181,12 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     same = ["n_shingles", "sum_a", "sum_b"]
     classes = scratch.write(profiles.where("n_shingles > 0 and doc_id is not null")
                             .groupBy(*same).agg(F.min("doc_id").alias("first_id")), "classes")
-    firsts = profiles.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    grams = firsts.select("doc_id", "n_shingles", F.posexplode("prefix").alias("pos", "gram"))
+    # few documents are copies: their short list spares the prefixes a shuffle
+    copies = profiles.join(classes, same).where("doc_id <> first_id").select("doc_id")
+    grams = (without(profiles.where("n_shingles > 0 and doc_id is not null"), copies, "ngram_join")
+             .select("doc_id", F.posexplode("prefix").alias("pos", "gram")))
     ends = (grams.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-            .where("low < high"))
+            .where("low < high").select("gram", "low"))
     shared = scratch.write(grams.join(ends, "gram"), "shared")
 
     sizes = profiles.select("doc_id", "n_shingles", *_PARITY).dropDuplicates(["doc_id"])
@@ -216,11 +218,11 @@ def _pairs_with_hubs(shared: DataFrame) -> DataFrame:
 
 def _pairs_between(shared: DataFrame, sizes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs in different groups that share a prefix shingle and pass the length, positional and suffix filters."""
-    labelled = (shared.drop("low", "high").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labelled = (shared.drop("low").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                 .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = (labelled.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x < y").select("gram"))
-    open_rows = labelled.join(mixed, "gram", "left_semi").join(sizes.drop("n_shingles"), "doc_id")
+    open_rows = labelled.join(mixed, "gram", "left_semi").join(sizes, "doc_id")
     reach = (F.least("pos_a", "pos_b")
              + F.least(F.col("n_shingles_a") - F.col("pos_a"), F.col("n_shingles_b") - F.col("pos_b")))
     return (_side(open_rows, "a", "gram").join(_side(open_rows, "b", "gram"), "gram")
