@@ -13,7 +13,9 @@ least ``percent`` / 100, decided in whole numbers. The join is exact:
   only pairs that are still in different components, so a group never yields all its pairs.
 * Length, positional and suffix filters drop pairs before their sets are fetched. The suffix filter
   splits the shingles into ``CELLS`` hash ranges and compares whether each holds an odd number; the
-  symmetric difference has at least as many shingles as there are ranges that disagree.
+  symmetric difference has at least as many shingles as there are ranges that disagree. Sets of more than
+  ``CELLS`` shingles are compared again over about as many ranges as they have shingles, since a fixed
+  number of ranges tells nothing about long texts.
 * Every remaining pair is verified once, on the whole sets.
 """
 
@@ -23,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +38,7 @@ FREQUENCY_SLOTS = 1 << 20
 CELLS = 256
 _PARITY = [f"odd_{k}" for k in range(CELLS // 64)]
 
-_PROFILE = ("doc_id long, n_shingles long, sum_a long, sum_b long, prefix array<long>, "
+_PROFILE = ("doc_id long, n_shingles long, sum_a long, sum_b long, prefix array<long>, sketch binary, "
             + ", ".join(f"{c} long" for c in _PARITY))
 
 
@@ -62,8 +65,23 @@ def _rarity(frequencies: np.ndarray) -> np.ndarray:
     return np.clip(np.round(8 * np.log2(np.maximum(frequencies, 1) / typical)) + 16, 0, 63).astype(np.uint8)
 
 
+def _sketches(doc: np.ndarray, grams: np.ndarray, n: np.ndarray) -> pa.Array:
+    """A bit per hash range: whether it holds an odd number of the document's shingles; NULL up to ``CELLS`` shingles.
+
+    The number of ranges is the power of two that follows the set size.
+    """
+    long = n > CELLS
+    cells = np.where(long, 1 << np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64), 0)
+    starts = np.concatenate(([0], np.cumsum(cells)))
+    kept = long[doc]
+    doc, grams = doc[kept], grams[kept]
+    cell = starts[doc] + (mix(grams) & (cells[doc] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(cell, minlength=starts[-1]) & 1).astype(np.uint8)).view(np.uint64)
+    return pc.if_else(pa.array(long), binary_column(odd, starts // 64), pa.scalar(None, pa.binary()))
+
+
 def _profiles(rarity, percent: int):
-    """One row per document: set size, set sums, cell counts and the rare-first prefix."""
+    """One row per document: set size, set sums, the rare-first prefix and what the suffix filter compares."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = rarity.value
@@ -80,15 +98,16 @@ def _profiles(rarity, percent: int):
                 cells = np.bincount(doc * CELLS + (mix(grams) % np.uint64(CELLS)).astype(np.int64),
                                     minlength=chunk.docs * CELLS)
                 odd = np.packbits((cells & 1).astype(np.uint8)).view(np.int64).reshape(chunk.docs, -1)
+                sketches = _sketches(doc, grams, n)
                 order = (doc.astype(np.uint64) << np.uint64(53)) | (rank[_slot(grams, len(rank))].astype(np.uint64) << np.uint64(47)) | (grams >> np.uint64(6))
                 grams = grams[np.argsort(order, kind="stable")].view(np.int64)
                 size = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
                 keep = np.arange(len(grams)) - bounds[doc] < size[doc]
                 yield pa.RecordBatch.from_arrays([
                     ids.slice(chunk.first_row, chunk.docs), pa.array(n), pa.array(sums[0]), pa.array(sums[1]),
-                    list_column(grams[keep], np.concatenate(([0], np.cumsum(size)))),
+                    list_column(grams[keep], np.concatenate(([0], np.cumsum(size)))), sketches,
                     *(pa.array(np.ascontiguousarray(odd[:, k])) for k in range(len(_PARITY))),
-                ], names=["doc_id", "n_shingles", "sum_a", "sum_b", "prefix", *_PARITY])
+                ], names=["doc_id", "n_shingles", "sum_a", "sum_b", "prefix", "sketch", *_PARITY])
 
     return run
 
@@ -156,8 +175,32 @@ def _may_link(percent: int) -> Column:
             & (apart <= total - 2 * needed))
 
 
-def _links(scratch: Scratch, docs: DataFrame, pairs: DataFrame, percent: int, name: str) -> DataFrame:
-    pairs = scratch.write(pairs, f"{name}-pairs")
+def _sketches_agree(percent: int):
+    """The suffix filter on pairs of long documents; others pass."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = np.ones(batch.num_rows, bool)
+            left, right = batch.column("sketch_a"), batch.column("sketch_b")
+            total = (np.asarray(batch.column("n_shingles_a")) + np.asarray(batch.column("n_shingles_b"))).astype(np.int64)
+            most = total - 2 * -(-percent * total // (100 + percent))
+            for i in np.flatnonzero(np.asarray(pc.and_(left.is_valid(), right.is_valid()).cast(pa.int8()))):
+                x, y = sorted((np.frombuffer(side[i].as_buffer(), np.uint64) for side in (left, right)), key=len)
+                while len(y) > len(x):  # two ranges become one
+                    y = y[:len(y) // 2] ^ y[len(y) // 2:]
+                keep[i] = np.bitwise_count(x ^ y).sum() <= most[i]
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    return run
+
+
+def _links(scratch: Scratch, docs: DataFrame, profiles: DataFrame, pairs: DataFrame, percent: int, name: str) -> DataFrame:
+    """The pairs that link: those that pass the finer suffix filter are verified on their whole sets."""
+    sketches = profiles.select("doc_id", "n_shingles", "sketch").where("sketch is not null").dropDuplicates(["doc_id"])
+    pairs = scratch.write(pairs, f"{name}-candidates")
+    pairs = scratch.write(pairs.join(_side(sketches, "a"), "a", "left").join(_side(sketches, "b"), "b", "left")
+                          .withColumns({c: F.coalesce(c, F.lit(0)) for c in ("n_shingles_a", "n_shingles_b")})
+                          .mapInArrow(_sketches_agree(percent), "a long, b long"), f"{name}-pairs")
     sets = scratch.write(_fetch_sets(docs, pairs), f"{name}-sets")
     side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("grams").alias(f"grams_{x}"))
     links = scratch.write(pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(_verify(percent), "a long, b long"), name)
@@ -191,9 +234,9 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     sizes = profiles.select("doc_id", "n_shingles", *_PARITY).dropDuplicates(["doc_id"])
     hubs = _pairs_with_hubs(shared).join(_side(sizes, "a"), "a").join(_side(sizes, "b"), "b").where(_may_link(percent))
-    links = _links(scratch, docs, hubs.select("a", "b"), percent, "hub-links")
+    links = _links(scratch, docs, profiles, hubs.select("a", "b"), percent, "hub-links")
     groups = connected_components(scratch, links, "hub-groups")
-    rest = _links(scratch, docs, _pairs_between(shared, sizes, groups, percent), percent, "other-links")
+    rest = _links(scratch, docs, profiles, _pairs_between(shared, sizes, groups, percent), percent, "other-links")
     groups = connected_components(scratch, links.unionByName(rest), "groups")
 
     found = (classes.join(groups, F.col("first_id") == F.col("node"), "left")

@@ -57,6 +57,21 @@ def edited_copies(rng, n):
     return list(enumerate(texts))
 
 
+def test_groups_of_long_documents_of_different_lengths(spark):
+    """Made-up texts about the size limits of the hash ranges, with 10 to 25 of 100 shingles changed."""
+    rng = random.Random(3)
+    docs = []
+    for size in (250, 262, 515, 1030, 2100):
+        words = [f"w{rng.randrange(5000)}" for _ in range(size)]
+        docs.append(" ".join(words))
+        for share in (0.1, 0.2, 0.24, 0.25):
+            docs.append(" ".join(words[:int(size * (1 - share))]))
+            docs.append(" ".join(words[:int(size * (1 - share / 2))] + [f"x{k}" for k in range(int(size * share / 2))]))
+    docs = list(enumerate(docs))
+    found = similar_groups(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == brute_groups(docs)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_groups_equal_brute_force(spark, seed):
     docs = edited_copies(random.Random(seed), 150)
