@@ -12,8 +12,10 @@ import pyarrow as pa
 
 from gridflow.llm.words import EXACT, FOLDED, Words, find_words, hash_ranges, text_chunks
 
-_SLOTS = 1 << 21
-_POOL = 1 << 23
+_SLOTS = 1 << 20
+_POOL = 1 << 22
+_BATCH = 1 << 12
+_CHUNK_BYTES = 1 << 20
 
 #: ASCII letters, digits and marks. The tokenizer splits between them and at every digit; an apostrophe
 #: or a non-ASCII character next to a byte leaves the split to the tokenizer.
@@ -30,7 +32,7 @@ def _pieces(column: pa.Array) -> Iterator[Words]:
     The tokenizer lower-cases, so A-Z does not count. Where a text may spell out a special token, words stay
     whole and exact.
     """
-    for row, data, offsets in text_chunks(column):
+    for row, data, offsets in text_chunks(column, _CHUNK_BYTES):
         special = b"<|" in data.tobytes()
         cuts = None
         if not special:
@@ -77,9 +79,12 @@ class WordEncoder:
     def _encode_new(self, chunk: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         data = chunk.data.tobytes()
         texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(chunk.starts[at].tolist(), chunk.ends[at].tolist())]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        count = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.uint32, int(count.sum()))
+        count, ids = np.zeros(len(texts), np.int64), []
+        for k in range(0, len(texts), _BATCH):  # an encoding takes far more memory than its ids
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts[k:k + _BATCH], add_special_tokens=False)]
+            count[k:k + _BATCH] = [len(x) for x in found]
+            ids.append(np.fromiter((i for x in found for i in x), np.uint32))
+        ids = np.concatenate(ids)
         if self.used + len(ids) > len(self.pool):
             self.pool = np.concatenate((self.pool[:self.used], np.zeros(max(_POOL, len(ids)), np.uint32)))
         begin = self.used + np.cumsum(count) - count
