@@ -1,91 +1,120 @@
 """Document scores from a hierarchical Pitman-Yor language model.
 
-Each context is a restaurant whose customers are the words that followed it. A context's words come from a
-shared parent restaurant, and the parent's from an even distribution over the vocabulary; each table of a
-context sends one customer to the parent. Contexts are classes of the previous word, with one of their own
-for the start of a text. Seating is sampled by Gibbs sweeps, and a word's predictive probability is averaged
-over samples.
+Each context is a restaurant whose customers are the words that followed it. A context is the previous word
+itself, or the start of a text, so the number of restaurants grows with the vocabulary. A context's words come
+from a shared parent restaurant, and the parent's from an even distribution over the vocabulary; each table of
+a context sends one customer to the parent. Seating is sampled by Gibbs sweeps, and the tables that a word's
+predictive probability rests on are averaged over samples.
 
 The corpus becomes postings: per chunk of documents and per shard of the vocabulary, the distinct words, the
 contexts they follow and the documents they are in. A shard holds all counts of its words, so exact unigram
-counts and the seating of a word need no other shard. Shards only exchange the restaurants' table totals,
-a fixed few numbers, after every round. Shards grow in number with the corpus, not in size; so do the groups
-of documents that a shard is scored against.
+counts and the seating of a word need no other shard. A context's words are spread over the shards. After every
+round each shard sends its part of the contexts' totals to their homes, ranges of context ids, and gets the sums
+back. Shards and homes grow in number with the corpus, not in size; so do the groups of documents that a shard
+is scored against.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.llm.corpus import Scratch, fold, summed_counts
+from gridflow.llm.corpus import Scratch, fold
 from gridflow.llm.words import CHUNK_DOCS, Words, words
 
-#: Context classes; class 0 is the start of a text.
-CONTEXTS = 64
-#: Text bytes per vocabulary shard, and documents per group that a shard is scored against.
-SHARD_BYTES = 24 << 20
+#: A context's id is the upper 48 bits of its word's hash.
+CONTEXT_BITS = 48
+#: Text bytes per vocabulary shard, shards per home, and documents per group that a shard is scored against.
+SHARD_BYTES = 12 << 20
+HOME_SHARDS = 4
 GROUP_DOCS = 1 << 22
 #: How many rounds update the table totals; sweeps per round; samples that the last round averages.
 ROUNDS = 2
 SWEEPS = 2
 SAMPLES = 4
 STRENGTH = 1.0
+#: Closes each text, and is the context of the next one's first word.
 END = np.uint64(0x454E44)
 
 _POSTINGS = ("chunk long, part int, shard int, doc_ids array<long>, held_out array<boolean>, sizes array<int>, words binary, "
              "pairs binary, contexts binary, trained binary, entries binary, docs binary, times binary")
+_MERGED = "shard int, words binary, pairs binary, contexts binary, trained binary"
+_COUNTS = "shard int, known binary, pairs binary, contexts binary, context binary, count binary"
+#: What a shard sends: to each home its contexts with their customers and tables, and once its own seating.
+_SEATED = "shard int, home int, contexts binary, customers binary, tables binary, parent_tables binary, sums array<long>"
+_TOTALS = "shard int, home int, customers binary, tables binary, sums array<long>"
 
 
-def _with_ends(chunk: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document, word, context class) of every token; each text is closed by an end token."""
+def _id_bytes(ids: np.ndarray) -> bytes:
+    return np.ascontiguousarray(ids.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CONTEXT_BITS // 8]).tobytes()
+
+
+def _ids(data: bytes) -> np.ndarray:
+    part = np.frombuffer(data, np.uint8).reshape(-1, CONTEXT_BITS // 8)
+    out = np.zeros((len(part), 8), np.uint8)
+    out[:, :CONTEXT_BITS // 8] = part
+    return out.view("<u8").ravel()
+
+
+def _number_bytes(numbers: np.ndarray) -> bytes:
+    """64-bit integers with all lowest bytes first, then all second ones and so on: small numbers compress well."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def _with_ends(chunk: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(document, word) of every token; each text is closed by an end token."""
     per_doc = chunk.per_doc()
     hashes = np.full(len(chunk.hashes) + chunk.docs, END, np.uint64)
     hashes[np.arange(len(chunk.hashes)) + chunk.doc] = chunk.hashes
-    doc = np.repeat(np.arange(chunk.docs), per_doc + 1)
-    context = np.zeros(len(hashes), np.int64)
-    context[1:] = (hashes[:-1] >> np.uint64(17)) % np.uint64(CONTEXTS - 1) + np.uint64(1)
-    context[np.cumsum(per_doc + 1) - per_doc - 1] = 0
-    return doc, hashes, context
+    return np.repeat(np.arange(chunk.docs), per_doc + 1), hashes
 
 
 def _postings(shards: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng()
+        # numbered by task, so that a repeated task gives its chunks the same names
+        name = TaskContext.get().partitionId() << 32
         for batch in batches:
             held_out = np.asarray(batch.column("held_out").cast(pa.int8())) > 0
             for chunk in words(batch.column("text")):
-                name, rows = int(rng.integers(1 << 50)), slice(chunk.first_row, chunk.first_row + chunk.docs)
-                doc, hashes, context = _with_ends(chunk)
+                name, rows = name + 1, slice(chunk.first_row, chunk.first_row + chunk.docs)
+                doc, hashes = _with_ends(chunk)
                 found, which = np.unique(hashes, return_inverse=True)
                 order = np.argsort(found % np.uint64(shards), kind="stable")
                 found, place = found[order], np.empty(len(order), np.int64)
                 place[order] = np.arange(len(order))
+                word = place[which]
+                context = np.concatenate((place[which[-1:]], word[:-1]))
                 # one entry for each word, context and document, in this order
-                key, times = np.unique((place[which] * CONTEXTS + context) * CHUNK_DOCS + doc, return_counts=True)
+                key, times = np.unique((word * len(found) + context) * CHUNK_DOCS + doc, return_counts=True)
                 doc, pair = key % CHUNK_DOCS, key // CHUNK_DOCS
                 new_pair = np.flatnonzero(np.concatenate(([True], pair[1:] != pair[:-1])))
                 trained = np.add.reduceat(times * ~held_out[rows][doc], new_pair)
                 pair = pair[new_pair]
+                contexts = found[pair % len(found)] >> np.uint64(64 - CONTEXT_BITS)
                 entries = np.diff(np.append(new_pair, len(key)))
                 bounds = np.searchsorted(found % np.uint64(shards), np.arange(shards + 1))
-                pair_bounds = np.searchsorted(pair, bounds * CONTEXTS)
+                pair_bounds = np.searchsorted(pair, bounds * len(found))
                 entry_bounds = np.append(new_pair, len(key))[pair_bounds]
-                pairs = np.bincount(pair // CONTEXTS, minlength=len(found))
+                pairs = np.bincount(pair // len(found), minlength=len(found))
                 ids = batch.column("doc_id").slice(chunk.first_row, chunk.docs).to_pylist()
-                out = [{"chunk": name, "part": name % parts, "shard": -1, "doc_ids": ids, "held_out": held_out[rows].tolist(),
-                        "sizes": (chunk.per_doc() + 1).tolist()}]
+                # the chunk's documents travel with one of its words, so their shard has counts
+                out = [{"chunk": name, "part": name % parts, "shard": int(found[name % len(found)] % np.uint64(shards)), "doc_ids": ids,
+                        "held_out": held_out[rows].tolist(), "sizes": (chunk.per_doc() + 1).tolist()}]
                 for k in range(shards):
                     w, p, e = (slice(b[k], b[k + 1]) for b in (bounds, pair_bounds, entry_bounds))
                     if w.stop > w.start:
                         out.append({"chunk": name, "part": name % parts, "shard": k, "words": found[w].tobytes(),
-                                    "pairs": pairs[w].astype(np.uint16).tobytes(), "contexts": (pair[p] % CONTEXTS).astype(np.uint8).tobytes(),
+                                    "pairs": pairs[w].astype(np.uint32).tobytes(), "contexts": _id_bytes(contexts[p]),
                                     "trained": trained[p].astype(np.uint32).tobytes(), "entries": entries[p].astype(np.uint16).tobytes(),
                                     "docs": doc[e].astype(np.uint16).tobytes(), "times": times[e].astype(np.uint32).tobytes()})
                 yield pa.RecordBatch.from_pylist(out, schema=_SCHEMA)
@@ -98,33 +127,35 @@ _SCHEMA = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("shard", pa.i
                      *((name, pa.binary()) for name in ("words", "pairs", "contexts", "trained", "entries", "docs", "times"))])
 
 
-def _merge_counts(rows: pd.DataFrame) -> pd.DataFrame:
-    """Training counts of a shard: its words in order, the contexts of each, and how often each pair occurs."""
-    hashes = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["words"]])
-    pairs = np.concatenate([np.frombuffer(x, np.uint16) for x in rows["pairs"]])
-    context = np.concatenate([np.frombuffer(x, np.uint8) for x in rows["contexts"]])
-    trained = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["trained"]])
-    found, which = np.unique(hashes, return_inverse=True)
-    key = np.repeat(which, pairs) * CONTEXTS + context
-    keep = trained > 0
-    key, back = np.unique(key[keep], return_inverse=True)
-    counts = np.bincount(back, trained[keep], len(key)).astype(np.int64)
-    known, word = np.unique(key // CONTEXTS, return_inverse=True)
-    return pd.DataFrame([{"shard": int(rows["shard"].iloc[0]), "known": found[known].tobytes(), "word": word.astype(np.int32).tobytes(),
-                          "context": (key % CONTEXTS).astype(np.uint8).tobytes(), "count": counts.tobytes()}])
+def _merge(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words and contexts of a shard in order; word, context and training count of each pair, in order."""
+    found, which = np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in rows["words"]]), return_inverse=True)
+    which = np.repeat(which, np.concatenate([np.frombuffer(x, np.uint32) for x in rows["pairs"]]))
+    contexts, context = np.unique(np.concatenate([_ids(x) for x in rows["contexts"]]), return_inverse=True)
+    key, back = np.unique(which * len(contexts) + context, return_inverse=True)
+    trained = np.bincount(back, np.concatenate([np.frombuffer(x, np.uint32) for x in rows["trained"]]), len(key)).astype(np.int64)
+    return found, contexts, key // len(contexts), key % len(contexts), trained
+
+
+def _merge_part(rows: pd.DataFrame) -> pd.DataFrame:
+    """The postings of a shard in one group of documents as a single row without documents."""
+    found, contexts, word, context, trained = _merge(rows)
+    return pd.DataFrame([{"shard": int(rows["shard"].iloc[0]), "words": found.tobytes(), "contexts": _id_bytes(contexts[context]),
+                          "pairs": np.bincount(word, minlength=len(found)).astype(np.uint32).tobytes(),
+                          "trained": trained.astype(np.uint32).tobytes()}])
 
 
-@dataclass
-class Totals:
-    """What restaurants share: corpus counts, customers and tables of each context, tables of the parent, discounts."""
+def _merge_counts(rows: pd.DataFrame) -> pd.DataFrame:
+    """Training counts of a shard: its words in order, the contexts of each, and how often each pair occurs.
 
-    tokens: int
-    vocabulary: int
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_tables: int
-    discount: float
-    parent_discount: float
+    ``contexts`` also has those that the shard's words only follow in held-out texts: other shards may know them.
+    """
+    found, contexts, word, context, trained = _merge(rows)
+    keep = trained > 0
+    known, word = np.unique(word[keep], return_inverse=True)
+    return pd.DataFrame([{"shard": int(rows["shard"].iloc[0]), "known": found[known].tobytes(), "contexts": _id_bytes(contexts),
+                          "pairs": np.bincount(word, minlength=len(known)).astype(np.uint32).tobytes(),
+                          "context": context[keep].astype(np.uint32).tobytes(), "count": trained[keep].astype(np.uint32).tobytes()}])
 
 
 def _seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -146,116 +177,157 @@ def _seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.ran
     return tables
 
 
+def _share(once: int, twice: int) -> float:
+    """Discount from how many counts are one and two."""
+    return min(0.95, max(0.05, once / max(once + 2 * twice, 1)))
+
+
 class Shard:
-    """The part of all restaurants that serves one shard's words."""
+    """The part of all restaurants that serves one shard's words.
 
-    def __init__(self, row: pd.Series, totals: Totals):
+    ``totals`` are the homes' answers about its contexts, whose tables are sums over ``samples``; without
+    them, every word has one table in each of its contexts.
+    """
+
+    def __init__(self, row: pd.Series, totals: pd.DataFrame | None = None, samples: int = 1):
+        self.number = int(row["shard"])
         self.known = np.frombuffer(row["known"], np.uint64)
-        self.word = np.frombuffer(row["word"], np.int32).astype(np.int64)
-        self.context = np.frombuffer(row["context"], np.uint8).astype(np.int64)
-        self.count = np.frombuffer(row["count"], np.int64)
-        self.totals, self.rng = totals, np.random.default_rng(int(row["shard"]))
+        self.word = np.repeat(np.arange(len(self.known)), np.frombuffer(row["pairs"], np.uint32))
+        self.contexts = _ids(row["contexts"])
+        self.context = np.frombuffer(row["context"], np.uint32).astype(np.int64)
+        self.count = np.frombuffer(row["count"], np.uint32).astype(np.int64)
         self.tables = np.minimum(self.count, 1)
         self.parent_tables = np.minimum(self.guests(), 1)
+        if totals is not None:
+            totals = totals.sort_values("home")
+            self.customers, self.context_tables = (np.concatenate([_numbers(x) for x in totals[c]]) for c in ("customers", "tables"))
+            self.context_tables = self.context_tables / samples
+            self.tokens, self.vocabulary, tables, parent_tables, *few = (int(x) for x in totals["sums"].iloc[0])
+            self.all_tables, self.all_parent_tables = tables / samples, parent_tables / samples
+            self.discount, self.parent_discount = _share(*few[:2]), _share(*few[2:])
 
     def guests(self) -> np.ndarray:
         """Customers of each word in the parent restaurant: its tables in all contexts."""
-        return np.bincount(self.word, self.tables, len(self.known)).astype(np.int64)
+        return np.bincount(self.word, self.tables, len(self.known))
 
     def parent(self) -> tuple[np.ndarray, float]:
         """Probability of each known word in the parent restaurant, and of any unknown one."""
-        t = self.totals
-        even = (STRENGTH + t.parent_discount * t.parent_tables) / (t.vocabulary + 1)
-        whole = STRENGTH + t.tables.sum()
-        return (self.guests() - t.parent_discount * self.parent_tables + even) / whole, even / whole
+        even = (STRENGTH + self.parent_discount * self.all_parent_tables) / (self.vocabulary + 1)
+        whole = STRENGTH + self.all_tables
+        return (self.guests() - self.parent_discount * self.parent_tables + even) / whole, even / whole
 
     def backoff(self) -> np.ndarray:
-        """What each context leaves to the parent."""
-        t = self.totals
-        return (STRENGTH + t.discount * t.tables) / (STRENGTH + t.customers)
-
-    def sweep(self) -> None:
-        t = self.totals
-        fresh = (STRENGTH + t.discount * t.tables)[self.context] * self.parent()[0][self.word]
-        self.tables = _seat(self.count, fresh, t.discount, self.rng)
-        even = (STRENGTH + t.parent_discount * t.parent_tables) / (t.vocabulary + 1)
-        self.parent_tables = _seat(self.guests(), np.full(len(self.known), even), t.parent_discount, self.rng)
-
-    def averaged(self) -> tuple[np.ndarray, np.ndarray]:
-        """Over ``SAMPLES`` samples: parent probability of each word, and what each pair adds to the backed-off one."""
-        parent, own = np.zeros(len(self.known)), np.zeros(len(self.word))
-        for _ in range(SAMPLES):
-            self.sweep()
-            parent += self.parent()[0] / SAMPLES
-            own += (self.count - self.totals.discount * self.tables) / (STRENGTH + self.totals.customers[self.context]) / SAMPLES
-        return parent, own
-
-
-def _share(once: int, twice: int) -> float:
-    """Discount from how many counts are one and two."""
-    return min(0.95, max(0.05, once / max(once + 2 * twice, 1)))
-
-
-def _totals(counts: DataFrame) -> Totals:
-    """Corpus totals, then table totals from ``ROUNDS`` rounds of sweeps over all shards."""
-
-    def rows(batches: Iterator[pa.RecordBatch]):
+        """What each context leaves to the parent; all, where it was never trained."""
+        return (STRENGTH + self.discount * self.context_tables) / (STRENGTH + self.customers)
+
+    def own(self) -> np.ndarray:
+        """What each pair adds to the backed-off probability."""
+        return (self.count - self.discount * self.tables) / (STRENGTH + self.customers[self.context])
+
+    def sweep(self, rng: np.random.Generator) -> None:
+        fresh = (STRENGTH + self.discount * self.context_tables)[self.context] * self.parent()[0][self.word]
+        self.tables = _seat(self.count, fresh, self.discount, rng)
+        even = (STRENGTH + self.parent_discount * self.all_parent_tables) / (self.vocabulary + 1)
+        self.parent_tables = _seat(self.guests().astype(np.int64), np.full(len(self.known), even), self.parent_discount, rng)
+
+    def sample(self, rng: np.random.Generator, samples: int) -> None:
+        """Leaves the tables summed over ``samples`` sweeps."""
+        tables, parent_tables = np.zeros_like(self.tables), np.zeros_like(self.parent_tables, np.int64)
+        for _ in range(samples):
+            self.sweep(rng)
+            tables += self.tables
+            parent_tables += self.parent_tables
+        self.tables, self.parent_tables = tables, parent_tables
+
+    def sent(self, homes: int) -> Iterator[dict]:
+        """A row for every home: the shard's part of the home's contexts, and of what all contexts share."""
+        customers, tables = (np.bincount(self.context, x, len(self.contexts)).astype(np.int64) for x in (self.count, self.tables))
+        contexts_of = np.bincount(self.word, minlength=len(self.known))
+        sums = [self.count.sum(), len(self.known), self.tables.sum(), self.parent_tables.sum(), (self.count == 1).sum(), (self.count == 2).sum(),
+                (contexts_of == 1).sum(), (contexts_of == 2).sum()]
+        home = (self.contexts * np.uint64(homes)) >> np.uint64(CONTEXT_BITS)
+        bounds = np.searchsorted(home, np.arange(homes + 1))
+        for k in range(homes):
+            here = slice(bounds[k], bounds[k + 1])
+            yield {"shard": self.number, "home": k, "contexts": _id_bytes(self.contexts[here]), "customers": _number_bytes(customers[here]),
+                   "tables": _number_bytes(tables[here]), "parent_tables": None, "sums": [int(x) for x in sums]}
+
+
+def _sum_home(rows: pd.DataFrame) -> pd.DataFrame:
+    """Adds up what the shards sent to a home and answers each about its own contexts."""
+    contexts = [_ids(x) for x in rows["contexts"]]
+    found, which = np.unique(np.concatenate(contexts), return_inverse=True)
+    bounds = np.cumsum([len(x) for x in contexts])[:-1]
+    out = {"shard": rows["shard"], "home": rows["home"]}
+    for name in ("customers", "tables"):
+        total = np.bincount(which, np.concatenate([_numbers(x) for x in rows[name]]), len(found)).astype(np.int64)
+        out[name] = [_number_bytes(x) for x in np.split(total[which], bounds)]
+    return pd.DataFrame(out | {"sums": [np.sum(np.stack(rows["sums"]), axis=0)] * len(rows)})
+
+
+def _seated(counts: DataFrame, scratch: Scratch, homes: int) -> DataFrame:
+    """After ``ROUNDS`` rounds over all shards: the averaged seating of each and the totals of its contexts."""
+
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield from (row for _, row in batch.to_pandas().iterrows())
-
-    def first(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        out = np.zeros(2 * CONTEXTS + 5, np.int64)
-        for row in rows(batches):
-            count, context = np.frombuffer(row["count"], np.int64), np.frombuffer(row["context"], np.uint8)
-            contexts_of = np.bincount(np.frombuffer(row["word"], np.int32))
-            out[:CONTEXTS] += np.bincount(context, count, CONTEXTS).astype(np.int64)
-            out[CONTEXTS:2 * CONTEXTS] += np.bincount(context, minlength=CONTEXTS)
-            out[2 * CONTEXTS:] += [len(row["known"]) // 8, (count == 1).sum(), (count == 2).sum(), (contexts_of == 1).sum(), (contexts_of == 2).sum()]
-        return out
-
-    found = summed_counts(counts, first, 2 * CONTEXTS + 5)
-    customers, tables, rest = found[:CONTEXTS], found[CONTEXTS:2 * CONTEXTS], found[2 * CONTEXTS:].tolist()
-    totals = Totals(int(customers.sum()), rest[0], customers, tables, rest[0], _share(*rest[1:3]), _share(*rest[3:]))
-    for _ in range(ROUNDS):
-        shared = counts.sparkSession.sparkContext.broadcast(totals)
-
-        def seated(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            out = np.zeros(CONTEXTS + 1, np.int64)
-            for row in rows(batches):
-                shard = Shard(row, shared.value)
-                for _ in range(SWEEPS):
-                    shard.sweep()
-                out[:CONTEXTS] += np.bincount(shard.context, shard.tables, CONTEXTS).astype(np.int64)
-                out[CONTEXTS] += shard.parent_tables.sum()
-            return out
-
-        found = summed_counts(counts, seated, CONTEXTS + 1)
-        totals = Totals(totals.tokens, totals.vocabulary, customers, found[:CONTEXTS], int(found[CONTEXTS]), totals.discount, totals.parent_discount)
-    return totals
-
-
-def _score_shard(postings: pd.DataFrame, counts: pd.DataFrame, totals: Totals) -> pd.DataFrame:
-    """What a shard's words add to the known tokens and to both scores of each document, one row per chunk."""
-    out = []
-    blank = {"shard": 0, "known": b"", "word": b"", "context": b"", "count": b""}
-    shard = Shard(counts.iloc[0] if len(counts) else pd.Series(blank), totals)
-    parent, own = shard.averaged()
-    unknown, backoff = shard.parent()[1], shard.backoff()
+            for _, row in batch.iterrows():
+                yield pd.DataFrame(list(Shard(row).sent(homes)))
+
+    def seat(last: bool, number: int):
+        def run(rows: pd.DataFrame) -> pd.DataFrame:
+            shard = Shard(rows[rows["home"].isna()].iloc[0], rows[rows["home"].notna()])
+            rng = np.random.default_rng((shard.number, number))
+            for _ in range(SWEEPS):
+                shard.sweep(rng)
+            if not last:
+                return pd.DataFrame(list(shard.sent(homes)))
+            shard.sample(rng, SAMPLES)
+            seating = {"shard": shard.number, "home": -1, "contexts": None, "customers": None, "tables": _number_bytes(shard.tables),
+                       "parent_tables": _number_bytes(shard.parent_tables), "sums": None}
+            return pd.DataFrame([*shard.sent(homes), seating]).astype({"home": "int32"})
+
+        return run
+
+    sent = counts.mapInPandas(first, _SEATED)
+    for k in range(ROUNDS):
+        totals = sent.groupBy("home").applyInPandas(_sum_home, _TOTALS)
+        sent = (counts.unionByName(totals, allowMissingColumns=True).groupBy("shard")
+                .applyInPandas(seat(k == ROUNDS - 1, k), _SEATED))
+    sent = scratch.write(sent, "seated")
+    totals = sent.where("home >= 0").groupBy("home").applyInPandas(_sum_home, _TOTALS)
+    seating = sent.where("home < 0").select("shard", "home", "tables", "parent_tables")
+    return scratch.write(totals.unionByName(seating, allowMissingColumns=True), "totals")
+
+
+def _score_shard(postings: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    """What a shard's words add to the known tokens and to both scores of each document, one row per chunk.
+
+    Rows that list a chunk's documents pass through.
+    """
+    shard = Shard(model[model["home"].isna()].iloc[0], model[model["home"] >= 0], SAMPLES)
+    seating = model[model["home"] < 0].iloc[0]
+    shard.tables, shard.parent_tables = (_numbers(seating[c]) / SAMPLES for c in ("tables", "parent_tables"))
+    (parent, unknown), backoff, own = shard.parent(), shard.backoff(), shard.own()
     seen = np.bincount(shard.word, shard.count, len(shard.known))
-    keys = shard.word * CONTEXTS + shard.context
-    space = totals.tokens + 0.5 * (totals.vocabulary + 1)
+    keys = shard.word * len(shard.contexts) + shard.context
+    space = shard.tokens + 0.5 * (shard.vocabulary + 1)
+    columns = ["chunk", "docs", "sums", "doc_ids", "held_out", "sizes", "train_tokens"]
+    out, blank = [], dict.fromkeys(columns)
     for row in postings.itertuples(index=False):
+        if row.words is None:
+            out.append(blank | {"chunk": row.chunk, "doc_ids": row.doc_ids, "held_out": row.held_out, "sizes": row.sizes, "train_tokens": shard.tokens})
+            continue
         hashes = np.frombuffer(row.words, np.uint64)
         at = np.minimum(np.searchsorted(shard.known, hashes), max(len(shard.known) - 1, 0))
         known = shard.known[at] == hashes if len(shard.known) else np.zeros(len(hashes), bool)
         count, base = np.zeros(len(hashes)), np.full(len(hashes), unknown)
         count[known], base[known] = seen[at[known]], parent[at[known]]
 
-        word = np.repeat(np.arange(len(hashes)), np.frombuffer(row.pairs, np.uint16))
-        context = np.frombuffer(row.contexts, np.uint8).astype(np.int64)
+        word = np.repeat(np.arange(len(hashes)), np.frombuffer(row.pairs, np.uint32))
+        context = np.searchsorted(shard.contexts, _ids(row.contexts))
         chance = backoff[context] * base[word]
         if len(keys):
-            key = at[word] * CONTEXTS + context
+            key = at[word] * len(shard.contexts) + context
             place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
             chance += np.where(known[word] & (keys[place] == key), own[place], 0.0)
 
@@ -263,19 +335,21 @@ def _score_shard(postings: pd.DataFrame, counts: pd.DataFrame, totals: Totals) -
         doc, times = np.frombuffer(row.docs, np.uint16), np.frombuffer(row.times, np.uint32)
         sums = [np.bincount(doc, times * x[entry]) for x in (known[word], np.log10((count[word] + 0.5) / space), np.log10(chance))]
         here = np.unique(doc)
-        out.append({"chunk": row.chunk, "docs": here.astype(np.uint16).tobytes(), "sums": np.stack(sums)[:, here].tobytes()})
-    return pd.DataFrame(out, columns=["chunk", "docs", "sums"])
+        out.append(blank | {"chunk": row.chunk, "docs": here.astype(np.uint16).tobytes(), "sums": np.stack(sums)[:, here].tobytes()})
+    return pd.DataFrame(out, columns=columns).astype({"train_tokens": "Int64"})
 
 
-def _sum_chunk(headers: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+def _sum_chunk(found: pd.DataFrame) -> pd.DataFrame:
     """The documents of a chunk with what all shards add to them."""
-    header = headers.iloc[0]
+    listed = found["docs"].isna()
+    header = found[listed].iloc[0]
     total = np.zeros((3, len(header["sizes"])))
-    for docs, sums in zip(found["docs"], found["sums"]):
+    for docs, sums in zip(found["docs"][~listed], found["sums"][~listed]):
         docs = np.frombuffer(docs, np.uint16)
         total[:, docs] += np.frombuffer(sums).reshape(3, -1)
     return pd.DataFrame({"doc_id": pd.array(header["doc_ids"], "Int64"), "held_out": header["held_out"], "n_tokens": header["sizes"],
-                         "n_known": total[0].round().astype(np.int64), "base_score": total[1], "score": total[2]})
+                         "n_known": total[0].round().astype(np.int64), "train_tokens": int(header["train_tokens"]),
+                         "base_score": total[1], "score": total[2]})
 
 
 def score_documents(docs: DataFrame, held_out_fold: int = 1, shard_bytes: int = SHARD_BYTES,
@@ -291,19 +365,16 @@ def score_documents(docs: DataFrame, held_out_fold: int = 1, shard_bytes: int =
                        (fold(F.col("doc_id")) == held_out_fold).alias("held_out"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes"), F.count("*").alias("n")).first()
     shards, parts = max(1, -(-size["bytes"] // shard_bytes)), max(1, -(-size["n"] // group_docs))
-    postings = scratch.write(docs.mapInArrow(_postings(shards, parts), _POSTINGS), "postings")
-    of_words = postings.where("shard >= 0")
-    counts = scratch.write(of_words.select("shard", "words", "pairs", "contexts", "trained").groupBy("shard")
-                           .applyInPandas(_merge_counts, "shard int, known binary, word binary, context binary, count binary"), "counts")
-    totals = docs.sparkSession.sparkContext.broadcast(_totals(counts))
-
-    dealt = counts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).groupBy("shard", "part")
-    found = (of_words.select("shard", "part", "chunk", "words", "pairs", "contexts", "entries", "docs", "times").groupBy("shard", "part")
-             .cogroup(dealt).applyInPandas(lambda p, c: _score_shard(p, c, totals.value),
-                                           "chunk long, docs binary, sums binary"))
-    headers = postings.where("shard < 0").select("chunk", "doc_ids", "held_out", "sizes")
-    headers = headers.toDF(*(f"h_{c}" for c in headers.columns)).toDF(*headers.columns)
-    scores = headers.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInPandas(
-        _sum_chunk, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(totals.value.tokens).cast("long").alias("train_tokens"),
-                         "base_score", "score")
+    postings = docs.mapInArrow(_postings(shards, parts), _POSTINGS)
+    counted = postings.where("words IS NOT NULL").select("shard", "part", "words", "pairs", "contexts", "trained")
+    if parts > 1:
+        counted = counted.groupBy("shard", "part").applyInPandas(_merge_part, _MERGED)
+    counts = scratch.write(counted.groupBy("shard").applyInPandas(_merge_counts, _COUNTS), "counts")
+    model = counts.unionByName(_seated(counts, scratch, -(-shards // HOME_SHARDS)), allowMissingColumns=True)
+
+    dealt = model.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    found = (postings.drop("trained").groupBy("shard", "part").cogroup(dealt.groupBy("shard", "part"))
+             .applyInPandas(lambda p, m: _score_shard(p, m),
+                            "chunk long, docs binary, sums binary, doc_ids array<long>, held_out array<boolean>, sizes array<int>, train_tokens long"))
+    return found.groupBy("chunk").applyInPandas(_sum_chunk, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                                                "base_score double, score double")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -175,6 +176,27 @@ def test_language_model_counts_and_held_out_gain(spark):
     assert score_documents(frame.limit(0)).collect() == []
 
 
+def test_each_previous_word_is_a_context_of_its_own(spark):
+    rng = random.Random(5)
+    follow = {k: rng.randrange(400) for k in range(400)}
+    rows = []
+    for i in range(1500):
+        firsts = rng.choices(range(400), k=20)
+        rows.append((i, " ".join(f"first{k} second{follow[k]}" for k in firsts)))
+    found = [r for r in score_documents(spark.createDataFrame(rows, TEXTS), shard_bytes=50_000, group_docs=400).collect() if r.held_out]
+    # half of the words are certain from the one before, the others are one of 400
+    assert -sum(r.score for r in found) / sum(r.n_tokens for r in found) < 0.6 * math.log10(400)
+
+
+def test_probabilities_of_all_texts_add_up_to_one(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choices("ab", [3, 1], k=rng.choice([0, 1, 1, 2])))) for i in range(2000) if not held_out(i, 1)]
+    ids = (i for i in range(5000, 20_000) if held_out(i, 1))
+    rows += [(next(ids), " ".join(t)) for n in range(9) for t in itertools.product("ab", repeat=n)]
+    found = score_documents(spark.createDataFrame(rows, TEXTS), shard_bytes=500).collect()
+    assert 0.98 < sum(10 ** r.score for r in found if r.held_out) < 1
+
+
 def test_pipeline_stages_keep_their_columns(spark, sf0001):
     import corpus_pipeline
 
