@@ -34,8 +34,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Writes the token files and returns their index."""
-    return token_files.tokenize_corpus(docs, word_tokenizer())
+    """Writes the token files in the mixed order and returns their index."""
+    return token_files.tokenize_corpus(docs, word_tokenizer(), by_id=False)
 
 
 STAGES = [

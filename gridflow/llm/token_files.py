@@ -2,7 +2,8 @@
 
 A token file is a folder with two Parquet tables. ``codebook`` holds the code length of every token id
 that occurs, from its count in the whole corpus; canonical codes follow from the lengths. ``blocks``
-holds the documents in ascending doc_id order, about two megabytes of text to a block:
+holds the documents in ascending doc_id order or in the order they came in, about two megabytes of text
+to a block:
 
     part, block    position of the block in the file
     doc_ids        documents of the block, in order
@@ -128,11 +129,12 @@ def token_counts(docs: DataFrame, tokenizer: str, vocabulary: int, end_id: int)
     return summed_counts(docs.select("text"), count, vocabulary)
 
 
-def write_token_file(docs: DataFrame, scratch: Scratch, tokenizer: str, end_id: int = END_ID) -> None:
+def write_token_file(docs: DataFrame, scratch: Scratch, tokenizer: str, end_id: int = END_ID, by_id: bool = True) -> None:
     """Writes the token file of ``docs`` (doc_id, text) into ``scratch``.
 
-    NULL texts count as empty and have only the end id. Documents without a doc_id come first; rows that
-    repeat a doc_id are ordered by a hash of their text. Other columns are not read.
+    NULL texts count as empty and have only the end id. With ``by_id``, documents without a doc_id come first
+    and rows that repeat a doc_id are ordered by a hash of their text; without it, each partition keeps the
+    order of its rows, so a shuffled corpus stays shuffled. Other columns are not read.
     """
     from tokenizers import Tokenizer
 
@@ -158,9 +160,9 @@ def write_token_file(docs: DataFrame, scratch: Scratch, tokenizer: str, end_id:
                 ], names=["part", "block", "doc_ids", "n_tokens", "checkpoints", "payload"])
                 block += 1
 
-    ordered = (docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-               .withColumn("part", F.spark_partition_id()))
-    scratch.write(ordered.mapInArrow(run, _BLOCKS), "blocks")
+    if by_id:
+        docs = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    scratch.write(docs.withColumn("part", F.spark_partition_id()).mapInArrow(run, _BLOCKS), "blocks")
 
 
 def read_token_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,8 +201,8 @@ def read_token_file(spark: SparkSession, folder: str) -> DataFrame:
     return found.join(starts, ["part", "block"]).select("doc_id", (F.col("base") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
 
 
-def tokenize_corpus(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
+def tokenize_corpus(docs: DataFrame, tokenizer: str, end_id: int = END_ID, by_id: bool = True) -> DataFrame:
     """Writes ``docs`` as a token file in the cluster's shared folder and returns what reading it back gives."""
     scratch = Scratch(docs.sparkSession, "token_files")
-    write_token_file(docs, scratch, tokenizer, end_id)
+    write_token_file(docs, scratch, tokenizer, end_id, by_id)
     return read_token_file(docs.sparkSession, scratch.folder)

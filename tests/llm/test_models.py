@@ -197,6 +197,19 @@ def test_probabilities_of_all_texts_add_up_to_one(spark):
     assert 0.98 < sum(10 ** r.score for r in found if r.held_out) < 1
 
 
+def test_mixed_order_reaches_the_token_files(spark, scratch):
+    import corpus_pipeline
+
+    rows = [(i, f"text {i}", "small" if i % 20 == 0 else "big") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    corpus_pipeline.mix(spark, docs, "").write.parquet(f"{scratch}/mixed")
+    mixed = spark.read.parquet(f"{scratch}/mixed")
+    written = [r.doc_id for r in corpus_pipeline.tokenize(spark, mixed, "").orderBy("start").collect()]
+    assert written == [r.doc_id for r in mixed.collect()]
+    assert len(written) > len(set(written)) and sum(a == b for a, b in zip(written, written[1:])) < 10
+    assert 0.45 < sum(a < b for a, b in zip(written, written[1:])) / len(written) < 0.55
+
+
 def test_pipeline_stages_keep_their_columns(spark, sf0001):
     import corpus_pipeline
 
