@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.llm import decontamination, language_id, language_model, line_dedup, mixing, ngram_join, token_files, toxicity, url_filter, vector_search
+from gridflow.llm import decontamination, language_id, language_model, line_dedup, mixing, ngram_join, source_audit, token_files, toxicity, url_filter, vector_search
 from gridflow.llm.corpus import table
 
 URL_RULES = (
@@ -78,3 +78,8 @@ def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each document is under a model of the corpus."""
     return language_model.score_documents(table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and what each says more often."""
+    return source_audit.source_divergence(table(spark, folder, "documents"))
