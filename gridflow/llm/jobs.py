@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.llm import decontamination, language_id, language_model, line_dedup, mixing, ngram_join, source_audit, token_files, toxicity, url_filter, vector_search
+from gridflow.llm import decontamination, language_id, language_model, line_dedup, lsh_forest, mixing, ngram_join, source_audit, token_files, toxicity, url_filter, vector_search
 from gridflow.llm.corpus import table
 
 URL_RULES = (
@@ -83,3 +83,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language are apart in their words, and what each says more often."""
     return source_audit.source_divergence(table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near copies at 85 percent, and the one document of each that stays."""
+    return lsh_forest.near_duplicates(table(spark, folder, "documents"))

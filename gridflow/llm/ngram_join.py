@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from gridflow.llm.components import connected_components
 from gridflow.llm.corpus import Scratch, summed_counts, without
+from gridflow.llm.shingle_pairs import linked_pairs
 from gridflow.llm.words import (binary_column, distinct_by_doc, list_column, mix, offsets_of, shingles, words)
 
 PERCENT = 80
@@ -112,55 +113,6 @@ def _profiles(rarity, percent: int):
     return run
 
 
-def _fetch_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(doc_id, grams) of the documents in ``pairs``, their sorted shingle ids as bytes.
-
-    A membership array of fixed size lets the scan skip most other documents; the joins that
-    follow are exact.
-    """
-    slots = FREQUENCY_SLOTS
-
-    def slot_of(ids: pa.Array) -> np.ndarray:
-        ids = np.asarray(ids.fill_null(0)).astype(np.int64).view(np.uint64)
-        return _slot(mix(ids), slots)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(slots, np.int64)
-        for batch in batches:
-            total[slot_of(batch.column("id"))] = 1
-        return total
-
-    wanted = summed_counts(pairs.select(F.explode(F.array("a", "b")).alias("id")), count, slots) > 0
-    member = docs.sparkSession.sparkContext.broadcast(wanted)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(member.value[slot_of(batch.column("doc_id"))]))
-            for chunk in words(batch.column("text")):
-                doc, grams = distinct_by_doc(*shingles(chunk))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(chunk.first_row, chunk.docs), binary_column(grams, offsets_of(doc, chunk.docs))],
-                    names=["doc_id", "grams"])
-
-    return docs.mapInArrow(run, "doc_id long, grams binary")
-
-
-def _verify(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = np.zeros(batch.num_rows, bool)
-            left, right = batch.column("grams_a"), batch.column("grams_b")
-            for i in range(batch.num_rows):
-                x = np.frombuffer(left[i].as_buffer(), np.uint64)
-                y = np.frombuffer(right[i].as_buffer(), np.uint64)
-                both = np.sort(np.concatenate((x, y)))
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep[i] = 100 * shared >= percent * (len(x) + len(y) - shared)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-    return run
-
-
 def _side(rows: DataFrame, name: str, *keep: str) -> DataFrame:
     """``rows`` as one side of a pair: doc_id becomes ``name``, every other column but ``keep`` gets its suffix."""
     return rows.select(*keep, *(F.col(c).alias(name if c == "doc_id" else f"{c}_{name}") for c in rows.columns if c not in keep))
@@ -201,11 +153,7 @@ def _links(scratch: Scratch, docs: DataFrame, profiles: DataFrame, pairs: DataFr
     pairs = scratch.write(pairs.join(_side(sketches, "a"), "a", "left").join(_side(sketches, "b"), "b", "left")
                           .withColumns({c: F.coalesce(c, F.lit(0)) for c in ("n_shingles_a", "n_shingles_b")})
                           .mapInArrow(_sketches_agree(percent), "a long, b long"), f"{name}-pairs")
-    sets = scratch.write(_fetch_sets(docs, pairs), f"{name}-sets")
-    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("grams").alias(f"grams_{x}"))
-    links = scratch.write(pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(_verify(percent), "a long, b long"), name)
-    scratch.drop(f"{name}-sets")
-    return links
+    return linked_pairs(scratch, docs, pairs, percent, name)
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -12,6 +12,7 @@ from gridflow.llm.components import connected_components
 from gridflow.llm.corpus import Scratch
 from gridflow.llm.decontamination import clean_documents, contained_items
 from gridflow.llm.line_dedup import without_repeated_lines
+from gridflow.llm.lsh_forest import near_duplicates
 from gridflow.llm.ngram_join import first_of_each_group, similar_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -23,7 +24,7 @@ def shingle_set(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def brute_groups(docs):
+def brute_groups(docs, percent=80):
     sets = {i: shingle_set(t) for i, t in docs}
     parent = {i: i for i in sets}
 
@@ -36,7 +37,7 @@ def brute_groups(docs):
     for k, a in enumerate(ids):
         for b in ids[k + 1:]:
             shared = len(sets[a] & sets[b])
-            if shared and 100 * shared >= 80 * len(sets[a] | sets[b]):
+            if shared and 100 * shared >= percent * len(sets[a] | sets[b]):
                 x, y = sorted((root(a), root(b)))
                 parent[y] = x
     return {(i, len(sets[i]), root(i)) for i in ids}
@@ -146,3 +147,27 @@ def test_items_inside_documents_equal_brute_force(spark):
     assert expected and {tuple(r) for r in contained_items(*frames).collect()} == expected
     assert {r.doc_id for r in clean_documents(*frames).collect()} == {i for i, _ in docs} - {x[0] for x in expected}
     assert contained_items(frames[0].limit(0), frames[1]).collect() == [] == contained_items(frames[0], frames[1].limit(0)).collect()
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_forest_groups_equal_brute_force(spark, seed):
+    docs = edited_copies(random.Random(seed), 250)
+    docs += [(900, None), (901, ""), (902, " \n "), (903, "One two"), (904, "one  TWO\t"), (905, "x " * 30_000)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").withColumn("component_id", F.lit("clash")).withColumn("tree", F.lit(1))
+    assert {tuple(r) for r in near_duplicates(frame).collect()} == {(i, n, c, i == c) for i, n, c in brute_groups(docs, 85)}
+
+
+def test_forest_joins_a_large_group_of_near_copies(spark):
+    """Made-up copies, more than a region holds, each with an edit of its own, beside a text that is half alike."""
+    words = [f"w{k}" for k in range(200)]
+    docs = [(i, " ".join([*words[:i % 190], f"edit{i}", *words[i % 190 + 1:]])) for i in range(1, 400)]
+    docs.append((400, " ".join(words[:100] + [f"v{k}" for k in range(100)])))
+    found = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {(r["doc_id"], r["component_id"]) for r in found.collect()} == {(i, 400 if i == 400 else 1) for i, _ in docs}
+
+
+def test_forest_of_repeated_and_missing_ids(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"], r["kept"]) for r in found) == [(0, 1, False), (1, 1, True), (1, 1, True), (2, 1, False)]
+    assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
