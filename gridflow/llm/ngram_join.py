@@ -16,7 +16,7 @@ least ``percent`` / 100, decided in whole numbers. The join is exact:
   symmetric difference has at least as many shingles as there are ranges that disagree. Sets of more than
   ``CELLS`` shingles are compared again over about as many ranges as they have shingles, since a fixed
   number of ranges tells nothing about long texts.
-* Every remaining pair is verified once, on the whole sets.
+* Every remaining pair is verified once, on the whole sets; the second join leaves out what the first rejected.
 """
 
 from __future__ import annotations
@@ -149,7 +149,6 @@ def _sketches_agree(percent: int):
 def _links(scratch: Scratch, docs: DataFrame, profiles: DataFrame, pairs: DataFrame, percent: int, name: str) -> DataFrame:
     """The pairs that link: those that pass the finer suffix filter are verified on their whole sets."""
     sketches = profiles.select("doc_id", "n_shingles", "sketch").where("sketch is not null").dropDuplicates(["doc_id"])
-    pairs = scratch.write(pairs, f"{name}-candidates")
     pairs = scratch.write(pairs.join(_side(sketches, "a"), "a", "left").join(_side(sketches, "b"), "b", "left")
                           .withColumns({c: F.coalesce(c, F.lit(0)) for c in ("n_shingles_a", "n_shingles_b")})
                           .mapInArrow(_sketches_agree(percent), "a long, b long"), f"{name}-pairs")
@@ -176,15 +175,18 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     copies = profiles.join(classes, same).where("doc_id <> first_id").select("doc_id")
     grams = (without(profiles.where("n_shingles > 0 and doc_id is not null"), copies, "ngram_join")
              .select("doc_id", F.posexplode("prefix").alias("pos", "gram")))
-    ends = (grams.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-            .where("low < high").select("gram", "low"))
+    # aggregated sides are written before they are joined, so that Spark can split a join on a hot key
+    ends = scratch.write(grams.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                         .where("low < high").select("gram", "low"), "ends")
     shared = scratch.write(grams.join(ends, "gram"), "shared")
 
     sizes = profiles.select("doc_id", "n_shingles", *_PARITY).dropDuplicates(["doc_id"])
-    hubs = _pairs_with_hubs(shared).join(_side(sizes, "a"), "a").join(_side(sizes, "b"), "b").where(_may_link(percent))
-    links = _links(scratch, docs, profiles, hubs.select("a", "b"), percent, "hub-links")
+    hubs = _pairs_with_hubs(scratch, shared).join(_side(sizes, "a"), "a").join(_side(sizes, "b"), "b").where(_may_link(percent))
+    hubs = scratch.write(hubs.select("a", "b"), "hub-pairs")
+    links = _links(scratch, docs, profiles, hubs, percent, "hub-links")
     groups = connected_components(scratch, links, "hub-groups")
-    rest = _links(scratch, docs, profiles, _pairs_between(shared, sizes, groups, percent), percent, "other-links")
+    others = scratch.write(_pairs_between(scratch, shared, sizes, groups, percent).join(hubs, ["a", "b"], "left_anti"), "other-pairs")
+    rest = _links(scratch, docs, profiles, others, percent, "other-links")
     groups = connected_components(scratch, links.unionByName(rest), "groups")
 
     found = (classes.join(groups, F.col("first_id") == F.col("node"), "left")
@@ -198,26 +200,37 @@ def first_of_each_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     return without(docs, similar_groups(docs, percent).where("doc_id <> component_id"), "ngram_join")
 
 
-def _pairs_with_hubs(shared: DataFrame) -> DataFrame:
+def _pairs_with_hubs(scratch: Scratch, shared: DataFrame) -> DataFrame:
     """Each document with the first and with the most central document of every prefix shingle it shares."""
-    central = shared.join(shared.groupBy("doc_id").agg(F.count("*").alias("common")), "doc_id")
-    hubs = central.groupBy("gram").agg(F.max(F.struct("common", "doc_id")).alias("hub"))
+    common = scratch.write(shared.groupBy("doc_id").agg(F.count("*").alias("common")), "common")
+    hubs = scratch.write(shared.join(common, "doc_id").groupBy("gram").agg(F.max(F.struct("common", "doc_id")).alias("hub")), "hubs")
     met = shared.join(hubs, "gram").select("doc_id", F.explode(F.array("low", "hub.doc_id")).alias("other"))
     return (met.where("doc_id <> other")
             .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
 
 
-def _pairs_between(shared: DataFrame, sizes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _telling_shingles(labelled: DataFrame) -> DataFrame:
+    """Prefix shingles that different groups share, but only the earliest of those that the same documents hold.
+
+    A pair is judged by its first common shingle, and no shingle of the same documents can come before that one.
+    """
+    holders = [F.bit_xor(F.xxhash64("doc_id", F.lit(salt))).alias(f"holders_{salt}") for salt in (1, 2)]
+    per_gram = labelled.groupBy("gram").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"), *holders, F.min_by("pos", "doc_id").alias("at"))
+    return (per_gram.where("x < y").groupBy("n", "holders_1", "holders_2")
+            .agg(F.min(F.struct("at", "gram")).alias("first")).select("first.gram"))
+
+
+def _pairs_between(scratch: Scratch, shared: DataFrame, sizes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs in different groups that share a prefix shingle and pass the length, positional and suffix filters."""
     labelled = (shared.drop("low").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                 .withColumn("component", F.coalesce("component", "doc_id")))
-    mixed = (labelled.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x < y").select("gram"))
-    open_rows = labelled.join(mixed, "gram", "left_semi").join(sizes, "doc_id")
-    reach = (F.least("pos_a", "pos_b")
-             + F.least(F.col("n_shingles_a") - F.col("pos_a"), F.col("n_shingles_b") - F.col("pos_b")))
+    telling = scratch.write(_telling_shingles(labelled), "telling")
+    open_rows = scratch.write(labelled.join(telling, "gram", "left_semi").join(sizes, "doc_id"), "open")
+    # at a pair's first common shingle, all that it shares still lies ahead
+    ahead = F.least(F.col("n_shingles_a") - F.col("pos_a"), F.col("n_shingles_b") - F.col("pos_b"))
     return (_side(open_rows, "a", "gram").join(_side(open_rows, "b", "gram"), "gram")
             .where("a < b and component_a <> component_b")
-            .where((100 + percent) * reach >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b")))
+            .where((100 + percent) * ahead >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b")))
             .where(_may_link(percent))
             .select("a", "b").distinct())

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from gridflow.llm import ngram_join
 from gridflow.llm.components import connected_components
 from gridflow.llm.corpus import Scratch
 from gridflow.llm.decontamination import clean_documents, contained_items
@@ -171,3 +172,12 @@ def test_forest_of_repeated_and_missing_ids(spark):
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"], r["kept"]) for r in found) == [(0, 1, False), (1, 1, True), (1, 1, True), (2, 1, False)]
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_second_join_alone_finds_every_link(spark, monkeypatch):
+    """Without the pairs around hubs, all links between different texts must come from the join between groups."""
+    none = spark.createDataFrame([], "a long, b long")
+    monkeypatch.setattr(ngram_join, "_pairs_with_hubs", lambda scratch, shared: none)
+    docs = edited_copies(random.Random(9), 150)
+    found = similar_groups(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == brute_groups(docs)
