@@ -55,5 +55,5 @@ def plain_decimal_text(c: Column) -> Column:
     large = F.concat(sign, F.rpad(digits, power + 1, "0"), F.lit(".0"))
     inside = F.concat(sign, F.substring(digits, F.lit(1), power + 1), F.lit("."), F.substring(digits, power + 2, F.length(digits)))
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
-    return (F.when(power.isNull(), text).when(power < 0, small)
+    return (F.when(~text.contains("E"), text).when(power.isNull(), text).when(power < 0, small)
             .when(F.length(digits) <= power + 1, large).otherwise(inside))

@@ -13,16 +13,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridflow import session as gs
+from gridflow.operators import intervals
 from gridflow.operators.pivot import pivot_wide
 from gridflow.operators.readings import conform
 from gridflow.operators.resample import hourly_last
-from gridflow.plans import coverage, ingest, legacy, payload_ingest, reports, scores
-from gridflow.plans.ingest import as_of_date, trailing_days
-from gridflow.schemas import BASIC_FEEDS, BASIC_FIELDS, BASIC_MEASURES, EMISSIONS_FIELDS, EMISSIONS_TABLE
+from gridflow.plans import charts, coverage, history, ingest, legacy, nightly, payload_ingest, reports, revisions, scores
+from gridflow.plans.ingest import as_date_column, as_of_date, trailing_days
+from gridflow.schemas import BASIC_FEEDS, BASIC_FIELDS, BASIC_MEASURES, EMISSIONS_FIELDS, EMISSIONS_TABLE, HOURLY_FILE
 from gridflow.sources import payloads as pl
 from gridflow.sources import sinks, tables
+from gridflow.sources.fetch import Answers, recorded_answers
 
 
 def _ready(spark: SparkSession) -> SparkSession:
@@ -165,6 +168,33 @@ def score_band_counts(spark: SparkSession, base: str) -> DataFrame:
     return scores.score_band_counts(latest_score_board(spark, base), tables.sites(spark, base))
 
 
+def chart_json_export(spark: SparkSession, base: str, day: dt.date | str | None = None, out_path: str | None = None) -> DataFrame:
+    """Writes the chart data of each site-day as a JSON document and returns the documents read back."""
+    out_path = out_path or gs.run_dir(_ready(spark), "chart_json_export")
+    exported = None if day is None else spark.range(1).select(as_date_column(day, F.lit(None)).alias("day"))
+    charts.write_chart_documents(dashboard_series(spark, base, day), out_path, exported)
+    return charts.read_chart_documents(spark, out_path)
+
+
+def score_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """How far published scores moved when each site's latest day was added."""
+    return history.score_restatements(tables.legacy_emissions(_ready(spark), base))
+
+
+def day_scores(spark: SparkSession, base: str, day: dt.date | str | None = None, store: str | None = None) -> DataFrame:
+    """One day's scores from a score store; without ``store``, one is first made from the old emissions store."""
+    if store is None:
+        store = gs.run_dir(_ready(spark), "day_scores")
+        rows = history.score_inputs(tables.legacy_emissions(spark, base))
+        history.store_site_days(rows, rows.select("site_id", "day").distinct(), store)
+    return history.day_scores(spark, store, day)
+
+
+def full_history_score(spark: SparkSession, base: str, day: dt.date | str | None = None) -> DataFrame:
+    """Scores over one history of the old store, the readings and the landed responses, the later source winning a site-day."""
+    return history.full_history_scores(legacy_migration(spark, base), daily_emissions(spark, base), payload_emissions(spark, base), day)
+
+
 # ---- landed responses ---------------------------------------------------------------------------
 
 def payload_outcomes(spark: SparkSession, base: str) -> DataFrame:
@@ -210,6 +240,42 @@ def refetch_queue(spark: SparkSession, base: str) -> DataFrame:
     return coverage.refetch_queue(plan, payloads)
 
 
+def payload_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Values that changed, appeared or vanished between two usable answers for the same site, day and feed."""
+    return revisions.payload_revisions(tables.payloads(_ready(spark), base))
+
+
+def _night(spark: SparkSession, base: str, start, end, root: str | None, answers: Answers | None, job: str):
+    """The requests of a night, up to the day after the latest landed one, and what answers them."""
+    payloads = tables.payloads(_ready(spark), base)
+    first, last = coverage.payload_day_range(payloads)
+    plan = coverage.feed_request_plan(tables.sites(spark, base), as_date_column(start, first),
+                                      as_date_column(end, F.date_add(last, 1)), extra=("site_code",))
+    answers = answers or recorded_answers(tables.recordings(spark, base))
+    return plan, answers, payloads, nightly.NightFolders(root or gs.run_dir(spark, job))
+
+
+def fetch_attempts(spark: SparkSession, base: str, start: dt.date | str | None = None, end: dt.date | str | None = None,
+                   root: str | None = None, answers: Answers | None = None) -> DataFrame:
+    """Sends every planned request once and lands the attempts below ``root``; returns this run's attempts.
+
+    By default the table of recorded answers replies; ``http_answers`` asks an endpoint.
+    """
+    return nightly.fetch_and_land(*_night(spark, base, start, end, root, answers, "fetch_attempts"))
+
+
+def nightly_run(spark: SparkSession, base: str, start: dt.date | str | None = None, end: dt.date | str | None = None,
+                root: str | None = None, answers: Answers | None = None) -> DataFrame:
+    """One night: fetch what has no usable answer yet and return the emissions rows of the site-days it touched."""
+    return nightly_report(spark, base, start, end, root, answers).rows
+
+
+def nightly_report(spark: SparkSession, base: str, start: dt.date | str | None = None, end: dt.date | str | None = None,
+                   root: str | None = None, answers: Answers | None = None) -> nightly.NightReport:
+    """As ``nightly_run``, with the attempts, the failed requests and the CSV export of the run."""
+    return nightly.run_night(*_night(spark, base, start, end, root, answers, "nightly_run"))
+
+
 def inactive_site_payloads(spark: SparkSession, base: str) -> DataFrame:
     spark = _ready(spark)
     return coverage.inactive_site_payloads(tables.payloads(spark, base), tables.sites(spark, base))
@@ -255,6 +321,21 @@ def feed_row_counts(spark: SparkSession, base: str) -> DataFrame:
     return coverage.feed_row_counts(tables.readings(_ready(spark), base))
 
 
+def _interval_maps(spark: SparkSession, base: str) -> DataFrame:
+    readings = tables.readings(_ready(spark), base)
+    return intervals.interval_maps(coverage.reporting_spine(readings), readings, tables.clock_changes(spark, base))
+
+
+def interval_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each day's expected 15-minute intervals that have usable readings, per site and feed."""
+    return intervals.completeness(_interval_maps(spark, base))
+
+
+def missing_interval_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of expected intervals without usable readings, per site, day and feed."""
+    return intervals.missing_runs(_interval_maps(spark, base))
+
+
 def missing_dates(spark: SparkSession, base: str) -> DataFrame:
     return coverage.missing_reading_days(tables.readings(_ready(spark), base))
 
@@ -307,33 +388,52 @@ def emissions_history_upsert(spark: SparkSession, base: str) -> DataFrame:
 def csv_day_export(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     """Exports the emissions table as CSV per data day and returns the rows read back."""
     out_path = out_path or gs.run_dir(_ready(spark), "csv_day_export")
-    sinks.write_csv_days(daily_emissions(spark, base), out_path)
+    sinks.write_csv_days(daily_emissions(spark, base), out_path, rebuilt=tables.readings(spark, base))
     return sinks.read_csv_days(spark, out_path, EMISSIONS_TABLE)
 
 
+def hourly_csv_file(spark: SparkSession, base: str, as_of: dt.date | str | None = None, out_path: str | None = None) -> DataFrame:
+    """Exports the hourly table as one CSV file and returns its lines, numbered from 1.
+
+    The file keeps its last content when the table is empty; without a file there are no lines.
+    """
+    root = gs.run_dir(_ready(spark), "hourly_csv_file")
+    out_path = out_path or f"{root}/hourly.csv"
+    sinks.write_csv_file(monthly_hourly(spark, base, as_of), out_path, ["day", "time", "site_id"], root)
+    if not sinks.path_exists(spark, out_path):
+        return spark.createDataFrame([], HOURLY_FILE).select(F.lit(0).cast("long").alias("line"), "*")
+    return sinks.numbered_lines(sinks.read_csv_file(spark, out_path, HOURLY_FILE))
+
+
 def build_emissions_table(spark: SparkSession, base: str, table_path: str) -> None:
-    """Writes the emissions table by day; rerunning a day replaces it."""
-    sinks.write_days(daily_emissions(spark, base), table_path)
+    """Writes the emissions table by day; rerunning a day replaces it, also when no row of it is left."""
+    sinks.write_days(daily_emissions(spark, base), table_path, rebuilt=tables.readings(spark, base))
 
 
 def build_basic_table(spark: SparkSession, base: str, table_path: str, csv_path: str | None = None) -> None:
-    rows = daily_basic(spark, base)
-    sinks.write_days(rows, table_path)
+    """Writes the basic table by day and, with ``csv_path``, the days of this run as CSV."""
+    days = tables.readings(_ready(spark), base).select("day").distinct()
+    sinks.write_days(daily_basic(spark, base), table_path, rebuilt=days)
     if csv_path:
-        sinks.write_csv_days(spark.read.parquet(table_path), csv_path)
+        stored = spark.read.parquet(table_path).join(days, "day", "left_semi")
+        sinks.write_csv_days(stored, csv_path, rebuilt=days)
 
 
 def build_monthly_table(spark: SparkSession, base: str, table_path: str,
-                        as_of: dt.date | str | None = None) -> bool:
-    """Replaces the whole hourly table, unless the rebuild is empty."""
-    return sinks.replace_table(monthly_hourly(spark, base, as_of), table_path)
+                        as_of: dt.date | str | None = None, csv_path: str | None = None) -> bool:
+    """Replaces the whole hourly table, and with ``csv_path`` its export as one file, unless the rebuild is empty."""
+    replaced = sinks.replace_table(monthly_hourly(spark, base, as_of), table_path)
+    if replaced and csv_path:
+        stored = spark.read.parquet(table_path).select(*HOURLY_FILE.fieldNames())
+        sinks.write_csv_file(stored, csv_path, ["day", "time", "site_id"], gs.run_dir(spark, "monthly_csv"))
+    return replaced
 
 
 def land_readings(spark: SparkSession, base: str, table_path: str, quarantine_path: str) -> None:
     """Writes clean typed readings by day and those without a usable time to a quarantine."""
     clean = readings_conform(spark, base)
-    sinks.write_days(clean, table_path)
-    sinks.write_days(clean.where("NOT time_ok"), quarantine_path)
+    sinks.write_days(clean, table_path, rebuilt=tables.readings(spark, base))
+    sinks.write_days(clean.where("NOT time_ok"), quarantine_path, rebuilt=tables.readings(spark, base))
 
 
 def gate_report(spark: SparkSession, base: str) -> DataFrame:
@@ -344,14 +444,18 @@ def gate_report(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- energy roll-ups ------------------------------------------------------------------------
 
+def _site_energy(spark: SparkSession, base: str) -> DataFrame:
+    return reports.site_energy_sums(ingest.emissions_before_fill(tables.readings(_ready(spark), base)))
+
+
 def site_daily_energy(spark: SparkSession, base: str) -> DataFrame:
     """Daily MWh of wind, solar, demand, imports and exports and tonnes of CO2 per site."""
-    return reports.site_daily_energy(daily_emissions(spark, base))
+    return reports.energy_ratios(_site_energy(spark, base))
 
 
 def zone_daily_energy(spark: SparkSession, base: str) -> DataFrame:
     """The daily site energies summed per zone."""
-    return reports.zone_daily_energy(site_daily_energy(spark, base), tables.sites(spark, base))
+    return reports.energy_ratios(reports.zone_energy_sums(_site_energy(spark, base), tables.sites(spark, base)))
 
 
 # ---- table writes of the old store and the landed responses ---------------------------------
@@ -377,25 +481,25 @@ def build_payload_emissions_table(spark: SparkSession, base: str, table_path: st
                                   quarantine_path: str) -> None:
     """Emissions rows from landed responses, by day, with unusable attempts quarantined."""
     payloads = tables.payloads(_ready(spark), base)
-    sinks.write_days(payload_ingest.payload_emissions_rows(payloads), table_path)
-    sinks.write_days(pl.unusable_attempts(payloads).drop("body"), quarantine_path)
+    sinks.write_days(payload_ingest.payload_emissions_rows(payloads), table_path, rebuilt=payloads)
+    sinks.write_days(pl.unusable_attempts(payloads).drop("body"), quarantine_path, rebuilt=payloads)
 
 
 def build_payload_basic_table(spark: SparkSession, base: str, table_path: str, quarantine_path: str) -> None:
     payloads = tables.payloads(_ready(spark), base)
-    sinks.write_days(payload_ingest.payload_basic_rows(payloads), table_path)
-    sinks.write_days(pl.unusable_attempts(payloads).drop("body"), quarantine_path)
+    sinks.write_days(payload_ingest.payload_basic_rows(payloads), table_path, rebuilt=payloads)
+    sinks.write_days(pl.unusable_attempts(payloads).drop("body"), quarantine_path, rebuilt=payloads)
 
 
 def build_payload_monthly_table(spark: SparkSession, base: str, table_path: str, quarantine_path: str,
                                 as_of: dt.date | str | None = None) -> bool:
     payloads = tables.payloads(_ready(spark), base)
-    sinks.write_days(pl.unusable_attempts(payloads).drop("body"), quarantine_path)
+    sinks.write_days(pl.unusable_attempts(payloads).drop("body"), quarantine_path, rebuilt=payloads)
     return sinks.replace_table(payload_ingest.payload_monthly_rows(payloads, as_of), table_path)
 
 
 def land_payload_readings(spark: SparkSession, base: str, table_path: str, quarantine_path: str) -> None:
     """Typed readings of every usable response by day; reloading the same responses changes nothing."""
     payloads = tables.payloads(_ready(spark), base)
-    sinks.write_days(pl.landed_readings(payloads), table_path)
-    sinks.write_days(pl.unusable_attempts(payloads).drop("body"), quarantine_path)
+    sinks.write_days(pl.landed_readings(payloads), table_path, rebuilt=payloads)
+    sinks.write_days(pl.unusable_attempts(payloads).drop("body"), quarantine_path, rebuilt=payloads)

@@ -9,7 +9,7 @@ site, and one partitioning serves both joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.indicators import SCORE_WEIGHTS, import_pct, sustainability_raw
@@ -24,12 +24,11 @@ def co2_normalised(co2: str = "co2emission", co2_max: str = "_co2_max"):
             .otherwise(F.try_divide(F.col(co2), F.col(co2_max))))
 
 
-def minmax_scaled(raw: str = "sustainability_raw", lo: str = "_raw_min", hi: str = "_raw_max",
-                  flat_score: float = FLAT_SCORE):
+def minmax_scaled(raw: Column, lo: Column, hi: Column, flat_score: float = FLAT_SCORE) -> Column:
     """Min-max scaling to 0..100; a flat history scores ``flat_score`` everywhere."""
-    return (F.when(F.col(hi).isNull(), F.lit(None).cast("double"))
-            .when(F.col(hi) == F.col(lo), F.lit(float(flat_score)))
-            .otherwise((F.col(raw) - F.col(lo)) / (F.col(hi) - F.col(lo)) * F.lit(100.0)))
+    return (F.when(hi.isNull(), F.lit(None).cast("double"))
+            .when(hi == lo, F.lit(float(flat_score)))
+            .otherwise(F.try_divide(raw - lo, hi - lo) * F.lit(100.0)))
 
 
 def _with_history(rows: DataFrame, keys: list[str], figures: dict) -> DataFrame:
@@ -63,5 +62,6 @@ def score_intervals(rows: DataFrame, keys: tuple[str, ...] = ("site_id",), *,
         sustainability_raw(F.col("renewable_percentage"), F.col("import_pct"), F.col("co2_norm"), weights),
     )
     scored = _with_history(scored, keys, {"_raw_min": (F.min, "sustainability_raw"), "_raw_max": (F.max, "sustainability_raw")})
-    return (scored.withColumn("sustainability", minmax_scaled(flat_score=flat_score))
+    return (scored.withColumn("sustainability", minmax_scaled(
+                F.col("sustainability_raw"), F.col("_raw_min"), F.col("_raw_max"), flat_score))
             .drop("_raw_min", "_raw_max"))

@@ -156,8 +156,8 @@ def zone_code_mismatches(readings: DataFrame, sites: DataFrame) -> DataFrame:
                           kind.alias("kind"), "n_readings")
 
 
-def _activity(sites: DataFrame) -> DataFrame:
-    return sites.select("site_id", "commissioned", "retired",
+def _activity(sites: DataFrame, *extra: str) -> DataFrame:
+    return sites.select("site_id", *extra, "commissioned", "retired",
                         norm_code(F.col("zone_code")).alias("zone_code"))
 
 
@@ -173,8 +173,8 @@ def inactive_site_payloads(payloads: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def feed_request_plan(sites: DataFrame, start: Column, end: Column,
-                      feeds: tuple[str, ...] = FEEDS) -> DataFrame:
-    """One request per active site, day and feed from ``start`` to ``end``.
+                      feeds: tuple[str, ...] = FEEDS, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One request per active site, day and feed from ``start`` to ``end``, with the site's ``extra`` columns.
 
     Each site expands only its own active days, so the plan grows with the
     register and the range without pairing every site with every day.
@@ -183,9 +183,9 @@ def feed_request_plan(sites: DataFrame, start: Column, end: Column,
     active_to = F.when(F.col("retired").isNull(), end).otherwise(F.least(end, F.col("retired")))
     days = F.when(active_from <= active_to, F.sequence(active_from, active_to)).otherwise(
         F.array().cast("array<date>"))
-    return _activity(sites).select(
-        "site_id", "zone_code", F.explode(days).alias("day"),
-    ).select("site_id", "zone_code", "day",
+    return _activity(sites, *extra).select(
+        "site_id", *extra, "zone_code", F.explode(days).alias("day"),
+    ).select("site_id", *extra, "zone_code", "day",
              F.explode(F.array(*[F.lit(f) for f in feeds])).alias("feed"))
 
 

@@ -134,42 +134,48 @@ def net_flow_consistency(wide: DataFrame, tolerance: float = 0.001) -> DataFrame
 INTERVAL_HOURS = 0.25
 
 
-def site_daily_energy(emissions: DataFrame) -> DataFrame:
-    """Per site-day energy in MWh and CO2 in tonnes, from the 15-minute emissions rows.
+# Sums that the ratios of a day or zone are made of: only intervals that know both sides count.
+RATIO_SUMS = ("_green", "_green_demand", "_emitted", "_emitted_demand")
 
-    Each row covers a quarter hour, so energy is the sum of MW times 0.25 h
-    (CO2 is in tonnes per hour). Flows split into import and export energy.
-    The renewable share and CO2 intensity are ratios of the day's sums.
+
+def site_energy_sums(measured: DataFrame) -> DataFrame:
+    """Per site-day energy in MWh and CO2 in tonnes, with the sums that its ratios need.
+
+    ``measured`` holds 15-minute rows before gaps are filled with 0. Each interval counts on its own date, so
+    midnight of the next date, which some responses add, is not counted twice. Each row covers a
+    quarter hour (CO2 is in tonnes per hour). Flows split into import and export energy.
     """
     q = F.lit(INTERVAL_HOURS)
-    flow = F.col("interconnection")
-    sums = emissions.groupBy(*SITE_DAY).agg(
+    flow, demand, co2 = F.col("interconnection"), F.col("actual_demand"), F.col("co2emission")
+    green = F.col("wind") + F.col("solar")
+    both = lambda value, other: F.sum(F.when(other.isNotNull(), value))
+    return measured.where(F.to_date("time") == F.col("day")).groupBy(*SITE_DAY).agg(
         F.count("*").alias("n_intervals"),
         (F.sum("wind") * q).alias("wind_mwh"),
         (F.sum("solar") * q).alias("solar_mwh"),
-        (F.sum("actual_demand") * q).alias("demand_mwh"),
+        (F.sum(demand) * q).alias("demand_mwh"),
         (F.sum(F.when(flow > 0, flow).otherwise(F.lit(0.0))) * q).alias("import_mwh"),
         (F.sum(F.when(flow < 0, -flow).otherwise(F.lit(0.0))) * q).alias("export_mwh"),
-        (F.sum("co2emission") * q).alias("co2_tonnes"),
+        (F.sum(co2) * q).alias("co2_tonnes"),
+        both(green, demand).alias("_green"), both(demand, green).alias("_green_demand"),
+        both(co2, demand).alias("_emitted"), both(demand, co2).alias("_emitted_demand"),
     )
-    return _energy_ratios(sums)
 
 
-def _energy_ratios(sums: DataFrame) -> DataFrame:
-    demand = F.col("demand_mwh")
+def energy_ratios(sums: DataFrame) -> DataFrame:
+    """Renewable share and CO2 intensity of demand, as ratios of sums over the same intervals."""
     return sums.withColumns({
-        "renewable_share": F.try_divide(F.col("wind_mwh") + F.col("solar_mwh"), demand),
-        "co2_intensity": F.try_divide(F.col("co2_tonnes"), demand),
-    })
+        "renewable_share": F.try_divide("_green", "_green_demand"),
+        "co2_intensity": F.try_divide("_emitted", "_emitted_demand"),
+    }).drop(*RATIO_SUMS)
 
 
-def zone_daily_energy(site_energy: DataFrame, sites: DataFrame) -> DataFrame:
+def zone_energy_sums(site_sums: DataFrame, sites: DataFrame) -> DataFrame:
     """Per zone-day totals of the site energies, for sites in the register."""
-    zoned = site_energy.join(sites.select("site_id", norm_code(F.col("zone_code")).alias("zone_code")),
-                             "site_id", "inner")
-    sums = zoned.groupBy("zone_code", "day").agg(
+    zoned = site_sums.join(sites.select("site_id", norm_code(F.col("zone_code")).alias("zone_code")),
+                           "site_id", "inner")
+    return zoned.groupBy("zone_code", "day").agg(
         F.count("*").alias("n_sites"),
         *[F.sum(c).alias(c) for c in ("wind_mwh", "solar_mwh", "demand_mwh", "import_mwh", "export_mwh",
-                                      "co2_tonnes")],
+                                      "co2_tonnes", *RATIO_SUMS)],
     )
-    return _energy_ratios(sums)

@@ -81,9 +81,9 @@ def _zero_filled(field: str):
 
 def dashboard_series(scored: DataFrame) -> DataFrame:
     """Chart arrays per site-day, gaps as 0, with the latest score before filling."""
-    fields = {"wind": "wind", "solar": "solar", "co2": "co2emission",
-              "renewable": "renewable_percentage", "interconnection": "interconnection",
-              "sustainability": "sustainability"}
+    # rows of one time and source file are ordered by these values, in this order
+    fields = {"sustainability": "sustainability", "wind": "wind", "solar": "solar", "co2": "co2emission",
+              "renewable": "renewable_percentage", "interconnection": "interconnection"}
     packed = _ordered_group(scored, fields)
     arrays = {name: F.transform("_rows", _zero_filled(name)) for name in fields}
     scored_only = F.filter("_rows", lambda r: r["sustainability"].isNotNull())
@@ -91,7 +91,7 @@ def dashboard_series(scored: DataFrame) -> DataFrame:
     return packed.select(
         "site_id", "day",
         F.transform("_rows", lambda r: hh_mm(r["time"])).alias("time"),
-        *[arrays[n].alias(n) for n in fields],
+        *[arrays[n].alias(n) for n in ("wind", "solar", "co2", "renewable", "interconnection", "sustainability")],
         latest.alias("latest_sustainability"),
     )
 

@@ -1,13 +1,13 @@
 -- Chart arrays per site-day with the latest score before filling.
 SELECT site_id, day,
-  list(strftime(time, '%H:%M') ORDER BY time, source_file, wind NULLS FIRST, solar NULLS FIRST, co2emission NULLS FIRST, renewable_percentage NULLS FIRST, interconnection NULLS FIRST, sustainability NULLS FIRST) AS time,
-  list(coalesce(wind, 0.0) ORDER BY time, source_file, wind NULLS FIRST, solar NULLS FIRST, co2emission NULLS FIRST, renewable_percentage NULLS FIRST, interconnection NULLS FIRST, sustainability NULLS FIRST) AS wind,
-  list(coalesce(solar, 0.0) ORDER BY time, source_file, wind NULLS FIRST, solar NULLS FIRST, co2emission NULLS FIRST, renewable_percentage NULLS FIRST, interconnection NULLS FIRST, sustainability NULLS FIRST) AS solar,
-  list(coalesce(co2emission, 0.0) ORDER BY time, source_file, wind NULLS FIRST, solar NULLS FIRST, co2emission NULLS FIRST, renewable_percentage NULLS FIRST, interconnection NULLS FIRST, sustainability NULLS FIRST) AS co2,
-  list(coalesce(renewable_percentage, 0.0) ORDER BY time, source_file, wind NULLS FIRST, solar NULLS FIRST, co2emission NULLS FIRST, renewable_percentage NULLS FIRST, interconnection NULLS FIRST, sustainability NULLS FIRST) AS renewable,
-  list(coalesce(interconnection, 0.0) ORDER BY time, source_file, wind NULLS FIRST, solar NULLS FIRST, co2emission NULLS FIRST, renewable_percentage NULLS FIRST, interconnection NULLS FIRST, sustainability NULLS FIRST) AS interconnection,
-  list(coalesce(sustainability, 0.0) ORDER BY time, source_file, wind NULLS FIRST, solar NULLS FIRST, co2emission NULLS FIRST, renewable_percentage NULLS FIRST, interconnection NULLS FIRST, sustainability NULLS FIRST) AS sustainability,
-  coalesce(list_filter(list(sustainability ORDER BY time, source_file, wind NULLS FIRST, solar NULLS FIRST, co2emission NULLS FIRST, renewable_percentage NULLS FIRST, interconnection NULLS FIRST, sustainability NULLS FIRST), lambda v: v IS NOT NULL)[-1], 0.0) AS latest_sustainability
+  list(strftime(time, '%H:%M') ORDER BY time, source_file, sustainability NULLS FIRST, wind NULLS FIRST, solar NULLS FIRST, co2emission NULLS FIRST, renewable_percentage NULLS FIRST, interconnection NULLS FIRST) AS time,
+  list(coalesce(wind, 0.0) ORDER BY time, source_file, sustainability NULLS FIRST, wind NULLS FIRST, solar NULLS FIRST, co2emission NULLS FIRST, renewable_percentage NULLS FIRST, interconnection NULLS FIRST) AS wind,
+  list(coalesce(solar, 0.0) ORDER BY time, source_file, sustainability NULLS FIRST, wind NULLS FIRST, solar NULLS FIRST, co2emission NULLS FIRST, renewable_percentage NULLS FIRST, interconnection NULLS FIRST) AS solar,
+  list(coalesce(co2emission, 0.0) ORDER BY time, source_file, sustainability NULLS FIRST, wind NULLS FIRST, solar NULLS FIRST, co2emission NULLS FIRST, renewable_percentage NULLS FIRST, interconnection NULLS FIRST) AS co2,
+  list(coalesce(renewable_percentage, 0.0) ORDER BY time, source_file, sustainability NULLS FIRST, wind NULLS FIRST, solar NULLS FIRST, co2emission NULLS FIRST, renewable_percentage NULLS FIRST, interconnection NULLS FIRST) AS renewable,
+  list(coalesce(interconnection, 0.0) ORDER BY time, source_file, sustainability NULLS FIRST, wind NULLS FIRST, solar NULLS FIRST, co2emission NULLS FIRST, renewable_percentage NULLS FIRST, interconnection NULLS FIRST) AS interconnection,
+  list(coalesce(sustainability, 0.0) ORDER BY time, source_file, sustainability NULLS FIRST, wind NULLS FIRST, solar NULLS FIRST, co2emission NULLS FIRST, renewable_percentage NULLS FIRST, interconnection NULLS FIRST) AS sustainability,
+  coalesce(list_filter(list(sustainability ORDER BY time, source_file, sustainability NULLS FIRST, wind NULLS FIRST, solar NULLS FIRST, co2emission NULLS FIRST, renewable_percentage NULLS FIRST, interconnection NULLS FIRST), lambda v: v IS NOT NULL)[-1], 0.0) AS latest_sustainability
 FROM (SELECT site_id, time, day, source_file, wind, solar, actual_demand, interconnection, co2emission,
   renewable_percentage, import_pct, co2_norm, sustainability_raw,
   CASE WHEN mx IS NULL THEN NULL WHEN mx = mn THEN 50.0 ELSE (sustainability_raw - mn) / (mx - mn) * 100.0 END

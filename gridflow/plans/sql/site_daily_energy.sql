@@ -1,13 +1,15 @@
 -- Daily energy in MWh and CO2 in tonnes per site, from the emissions rows.
 SELECT site_id, day, n_intervals, wind_mwh, solar_mwh, demand_mwh, import_mwh, export_mwh, co2_tonnes,
-  CASE WHEN demand_mwh = 0 THEN NULL ELSE (wind_mwh + solar_mwh) / demand_mwh END AS renewable_share,
-  CASE WHEN demand_mwh = 0 THEN NULL ELSE co2_tonnes / demand_mwh END AS co2_intensity
+  CASE WHEN green_of = 0 THEN NULL ELSE green / green_of END AS renewable_share,
+  CASE WHEN emitted_of = 0 THEN NULL ELSE emitted / emitted_of END AS co2_intensity
 FROM (
   SELECT site_id, day, count(*) AS n_intervals,
     sum(wind) * 0.25 AS wind_mwh, sum(solar) * 0.25 AS solar_mwh, sum(actual_demand) * 0.25 AS demand_mwh,
     sum(CASE WHEN interconnection > 0 THEN interconnection ELSE 0.0 END) * 0.25 AS import_mwh,
     sum(CASE WHEN interconnection < 0 THEN -interconnection ELSE 0.0 END) * 0.25 AS export_mwh,
-    sum(co2emission) * 0.25 AS co2_tonnes
+    sum(co2emission) * 0.25 AS co2_tonnes,
+    sum(CASE WHEN actual_demand IS NOT NULL THEN wind + solar END) AS green, sum(CASE WHEN wind + solar IS NOT NULL THEN actual_demand END) AS green_of,
+    sum(CASE WHEN actual_demand IS NOT NULL THEN co2emission END) AS emitted, sum(CASE WHEN co2emission IS NOT NULL THEN actual_demand END) AS emitted_of
   FROM (WITH parsed AS (
   SELECT *,
     CASE
@@ -47,21 +49,5 @@ filled AS (
     CASE WHEN count(wind) OVER w = 0 THEN 0.0 ELSE wind END AS wind,
     CASE WHEN count(co2emission) OVER w = 0 THEN 0.0 ELSE co2emission END AS co2emission
   FROM wide WINDOW w AS (PARTITION BY site_id, day)
-),
-features AS (
-  SELECT *, wind + solar AS renewable_contribution,
-    CASE WHEN actual_demand = 0 THEN NULL ELSE (wind + solar) / actual_demand * 100.0 END AS pct,
-    CASE WHEN interconnection IS NULL THEN 'Unknown' WHEN interconnection > 0 THEN 'Import'
-         WHEN interconnection < 0 THEN 'Export' ELSE 'Neutral' END AS interconnection_status
-  FROM filled
 )
-SELECT site_id, day, time,
-  coalesce(actual_demand, 0.0) AS actual_demand,
-  coalesce(interconnection, 0.0) AS interconnection,
-  coalesce(solar, 0.0) AS solar,
-  coalesce(wind, 0.0) AS wind,
-  coalesce(co2emission, 0.0) AS co2emission,
-  coalesce(renewable_contribution, 0.0) AS renewable_contribution,
-  coalesce(CASE WHEN pct > 100.0 THEN 100.0 ELSE pct END, 0.0) AS renewable_percentage,
-  interconnection_status
-FROM features) e GROUP BY site_id, day) s
+SELECT * FROM filled WHERE CAST(time AS DATE) = day) e GROUP BY site_id, day) s

@@ -49,6 +49,21 @@ PAYLOADS = _schema(
     ("error", StringType()),
 )
 
+RECORDINGS = _schema(
+    ("recording_id", LongType()),
+    ("request", StringType()),
+    ("wait_ms", LongType()),
+    ("status", IntegerType()),
+    ("body", StringType()),
+)
+
+CLOCK_CHANGES = _schema(
+    ("change_id", LongType()),
+    ("kind", StringType()),
+    ("starts_at", TimestampNTZType()),
+    ("ends_at", TimestampNTZType()),
+)
+
 LEGACY_EMISSIONS = _schema(
     ("site_id", LongType()),
     ("time", StringType()),
@@ -96,6 +111,8 @@ FEED_FIELDS = _schema(
 TABLE_SCHEMAS = {
     "grid_readings": READINGS,
     "feed_payloads": PAYLOADS,
+    "feed_recordings": RECORDINGS,
+    "clock_changes": CLOCK_CHANGES,
     "legacy_emissions": LEGACY_EMISSIONS,
     "grid_sites": SITES,
     "grid_zones": ZONES,
@@ -156,3 +173,16 @@ EMISSIONS_TABLE = _schema(
     ("renewable_percentage", DoubleType()),
     ("interconnection_status", StringType()),
 )
+
+HOURLY_FILE = _schema(
+    ("site_id", LongType()),
+    ("day", DateType()),
+    ("time", TimestampNTZType()),
+    *[(c, DoubleType()) for c in BASIC_MEASURES],
+    ("hour", IntegerType()),
+    ("renewable_ratio", DoubleType()),
+    ("energy_status", StringType()),
+    ("interconnection_status", StringType()),
+    ("import_dependency", DoubleType()),
+    ("sustainability_status", StringType()),
+)

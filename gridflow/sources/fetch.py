@@ -1,15 +1,13 @@
-"""Fetching planned feed requests on the executors.
-
-Each row of a request plan (site, zone, day, feed) becomes one HTTP request
-with a 10-second timeout and no retry. Requests run inside ``mapInPandas``
-tasks, so fetching is spread over the cluster; ``max_parallel`` caps the
-number of concurrent tasks, which bounds the load put on the endpoint. A
-non-200 status, a timeout or any other failure is recorded as an attempt, not
-raised, so every request leaves one landed row. The transport is pluggable:
-tests pass a function, production uses the standard library HTTP client.
-
-Spark may recompute a stage, which would fetch again; the landed result should
-therefore be written out (``land_attempts``) before it is used twice.
+"""Sending planned feed requests and landing one attempt for each.
+
+A request is one row (site, zone, day, feed) with its query text. What answers the requests is
+pluggable: any function that takes them and adds ``fetched_at, status, body`` and ``error``.
+``http_answers`` asks an endpoint from the executors; ``recorded_answers`` replays a table of recorded
+answers, for instance to rerun a past night without a network. A request is sent once, without retry. An error
+status, a timeout or any other failure is an attempt like any other, so every request leaves one row.
+
+Spark may recompute a stage, which would ask again; write attempts (``land_attempts``, ``materialize``)
+before using them twice.
 """
 
 from __future__ import annotations
@@ -22,10 +20,12 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridflow.functions.timeparse import day_label
 from gridflow.schemas import PAYLOADS
+from gridflow.sources.sinks import append_days
 
 # Request parameters of each feed: chart type and area list.
 FEED_REQUESTS = {
@@ -36,20 +36,22 @@ FEED_REQUESTS = {
 }
 TIMEOUT_SECONDS = 10.0
 
-Transport = Callable[[str, dict, float], tuple[int, str]]
+Answers = Callable[[DataFrame], DataFrame]
+Transport = Callable[[str, str, float], tuple[int, str]]
 
+_ANSWER = "fetched_at timestamp_ntz, status int, body string, error string"
 
-def request_params(zone_code: str, day: dt.date, feed: str) -> dict:
-    """Query parameters of one feed request for one zone and day."""
-    chart, areas = FEED_REQUESTS[feed]
-    text = day.strftime("%d-%b-%Y")
-    return {"region": zone_code, "chartType": chart, "dateRange": "day",
-            "dateFrom": text, "dateTo": text, "areas": areas}
 
+def request_text(region: Column, day: Column, feed: Column) -> Column:
+    """The query text of one feed request for one region and day."""
+    chart, areas = (F.create_map(*[F.lit(v) for f, parts in FEED_REQUESTS.items() for v in (f, parts[k])])[feed] for k in (0, 1))
+    return F.format_string("region=%s&chartType=%s&dateRange=day&dateFrom=%s&dateTo=%s&areas=%s",
+                           region, chart, day_label(day), day_label(day), areas)
 
-def http_transport(url: str, params: dict, timeout: float) -> tuple[int, str]:
-    """GET ``url`` with ``params``; returns the status and the body text."""
-    full = f"{url}?{urllib.parse.urlencode(params)}"
+
+def http_get(url: str, query: str, timeout: float) -> tuple[int, str]:
+    """GET ``url`` with a query text; returns the status and the body text."""
+    full = f"{url}?{urllib.parse.quote(query, safe='=&,')}"
     try:
         with urllib.request.urlopen(full, timeout=timeout) as response:
             return response.status, response.read().decode("utf-8", errors="replace")
@@ -57,47 +59,67 @@ def http_transport(url: str, params: dict, timeout: float) -> tuple[int, str]:
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
-def _fetcher(url: str, transport: Transport, timeout: float, clock: Callable[[], dt.datetime]):
+def http_answers(url: str, transport: Transport = http_get, *, max_parallel: int = 8, timeout: float = TIMEOUT_SECONDS,
+                 clock: Callable[[], dt.datetime] | None = None) -> Answers:
+    """Answers from an endpoint, asked by up to ``max_parallel`` tasks at a time."""
+    clock = clock or (lambda: dt.datetime.now(dt.UTC).replace(microsecond=0, tzinfo=None))
+
+    def ask(query: str) -> tuple[int | None, str | None, str | None]:
+        try:
+            return *transport(url, query, timeout), None
+        except TimeoutError as err:
+            return None, None, f"timed out: {err}"
+        except Exception as err:
+            return None, None, f"{type(err).__name__}: {err}"
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for req in batch.itertuples(index=False):
-                status, body, error = None, None, None
-                try:
-                    status, body = transport(url, request_params(req.zone_code, req.day, req.feed), timeout)
-                except TimeoutError as err:
-                    error = f"timed out: {err}"
-                except Exception as err:
-                    error = f"{type(err).__name__}: {err}"
-                rows.append({
-                    "payload_id": int(req.payload_id), "zone_code": req.zone_code,
-                    "site_id": int(req.site_id), "day": req.day, "feed": req.feed,
-                    "fetched_at": clock(), "status": status, "body": body, "error": error,
-                })
-            out = pd.DataFrame(rows, columns=PAYLOADS.fieldNames())
-            out["status"] = out["status"].astype("Int32")
-            yield out
-    return fetch
-
-
-def fetch_requests(plan: DataFrame, url: str, transport: Transport = http_transport, *,
-                   max_parallel: int = 8, timeout: float = TIMEOUT_SECONDS,
-                   clock: Callable[[], dt.datetime] | None = None) -> DataFrame:
-    """One landed attempt per planned request, in the ``feed_payloads`` layout.
-
-    ``plan`` carries ``site_id, zone_code, day, feed``. Attempt ids come from
-    ``monotonically_increasing_id``, unique within the run.
+            found = pd.DataFrame([(*ask(query), clock()) for query in batch["request"]],
+                                 columns=["status", "body", "error", "fetched_at"], index=batch.index)
+            yield batch.assign(**found.astype({"status": "Int32"}))
+
+    def answer(requests: DataFrame) -> DataFrame:
+        known = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in requests.schema.fields)
+        return requests.repartition(max_parallel).mapInPandas(fetch, f"{known}, {_ANSWER}")
+
+    return answer
+
+
+def recorded_answers(recordings: DataFrame, timeout: float = TIMEOUT_SECONDS) -> Answers:
+    """Answers from a table (recording_id, request, wait_ms, status, body), the latest recording of a request.
+
+    One that took longer than ``timeout`` seconds counts as timed out, and a request that was never recorded fails.
+    """
+    latest = Window.partitionBy("request").orderBy(F.desc("recording_id"))
+    last = (recordings.withColumn("_place", F.row_number().over(latest)).where("_place = 1")
+            .select("request", F.col("wait_ms").alias("_wait"), F.col("status").alias("_status"), F.col("body").alias("_body")))
+    in_time = F.col("_wait") <= timeout * 1000
+    error = (F.when(F.col("_wait").isNull(), F.lit("no recorded answer"))
+             .when(~in_time, F.format_string("timed out after %d ms", "_wait")))
+
+    def answer(requests: DataFrame) -> DataFrame:
+        return requests.join(last, "request", "left").select(
+            *requests.columns, F.localtimestamp().alias("fetched_at"), F.when(in_time, F.col("_status")).alias("status"),
+            F.when(in_time, F.col("_body")).alias("body"), error.alias("error"))
+
+    return answer
+
+
+def fetch_attempts(requests: DataFrame, answers: Answers, landed: DataFrame) -> DataFrame:
+    """One attempt per request (site_id, site_code, zone_code, day, feed), in the layout of ``landed``.
+
+    ``payload_id`` goes on after the largest id landed so far, so runs landed one after the other never share one.
     """
-    clock = clock or (lambda: dt.datetime.now().replace(microsecond=0))
-    numbered = plan.select("site_id", "zone_code", "day", "feed").withColumn(
-        "payload_id", F.monotonically_increasing_id())
-    return numbered.repartition(max_parallel).mapInPandas(
-        _fetcher(url, transport, timeout, clock), schema=PAYLOADS)
+    last_id = F.coalesce(landed.agg(F.max("payload_id")).scalar(), F.lit(0))
+    asked = requests.select("site_id", "zone_code", "day", "feed",
+                            request_text(F.col("site_code"), F.col("day"), F.col("feed")).alias("request"))
+    return (answers(asked).withColumn("payload_id", last_id + 1 + F.monotonically_increasing_id())
+            .select(*[F.col(f.name).cast(f.dataType) for f in PAYLOADS.fields]))
 
 
 def land_attempts(attempts: DataFrame, path: str) -> None:
     """Writes fetched attempts by requested day, appending to earlier fetches."""
-    attempts.write.mode("append").partitionBy("day").parquet(path)
+    append_days(attempts, path)
 
 
 def body_of(rows: list[dict]) -> str:

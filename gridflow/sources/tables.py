@@ -41,3 +41,11 @@ def zones(spark: SparkSession, base: str) -> DataFrame:
 
 def feed_fields(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "feed_fields")
+
+
+def recordings(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "feed_recordings")
+
+
+def clock_changes(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "clock_changes")

@@ -9,7 +9,8 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ("grid_readings", "feed_payloads", "legacy_emissions", "grid_sites", "grid_zones", "feed_fields")
+TABLES = ("grid_readings", "feed_payloads", "legacy_emissions", "grid_sites", "grid_zones", "feed_fields", "clock_changes",
+          "feed_recordings")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

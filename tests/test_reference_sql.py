@@ -70,6 +70,9 @@ JOBS = {
     "inactive_site_payloads": (jobs.inactive_site_payloads, SD),
     "payload_readings_land": (jobs.payload_readings_land, ["payload_id", "seq"]),
     "payload_monthly_backfill": (jobs.payload_monthly, SDT),
+    "interval_completeness": (jobs.interval_completeness, ["site_id", "day", "feed"]),
+    "missing_interval_runs": (jobs.missing_interval_runs, ["site_id", "day", "feed", "start_time"]),
+    "payload_revisions": (jobs.payload_revisions, ["payload_id", "time", "field_name"]),
     "site_daily_energy": (jobs.site_daily_energy, SD),
     "zone_daily_energy": (jobs.zone_daily_energy, ["zone_code", "day"]),
 }

@@ -16,7 +16,7 @@ from gridflow.plans.payload_ingest import payload_emissions_rows
 from gridflow.schemas import EMISSIONS_TABLE, READINGS
 from gridflow.sources import payloads as pl
 from gridflow.sources import sinks
-from gridflow.sources.fetch import body_of, fetch_requests
+from gridflow.sources.fetch import body_of, fetch_attempts, http_answers
 from gridflow.streaming.dedup_stream import read_clean_table, readings_dedup_stream
 from gridflow.streaming.site_day_streams import (
     incremental_payload_stream,
@@ -117,21 +117,22 @@ def test_payload_emissions_needs_all_four_feeds(spark):
 
 
 def test_fetch_with_injected_transport(spark):
-    plan = spark.createDataFrame([(1, "ZN-TST", D1, "generation"), (1, "ZN-TST", D1, "demand"),
-                                  (2, "ZN-TST", D1, "co2")], "site_id long, zone_code string, day date, feed string")
+    plan = spark.createDataFrame([(1, "ST-1", "ZN-TST", D1, "generation"), (1, "ST-1", "ZN-TST", D1, "demand"), (2, "ST-2", "ZN-TST", D1, "co2")],
+                                 "site_id long, site_code string, zone_code string, day date, feed string")
 
-    def transport(url, params, timeout):
-        assert timeout == 10.0 and params["dateFrom"] == "01-Apr-2026"
-        if params["chartType"] == "co2":
+    def transport(url, query, timeout):
+        assert timeout == 10.0 and "dateFrom=01-Apr-2026&dateTo=01-Apr-2026" in query and query.startswith("region=ST-")
+        if "chartType=co2" in query:
             raise TimeoutError("read timed out")
-        if params["chartType"] == "demand":
+        if "chartType=demand" in query:
             return 502, "<html>bad gateway</html>"
         return 200, body_of([_element("2026-04-01 00:00:00", "WIND_ACTUAL", 4.0)])
 
-    attempts = fetch_requests(plan, "http://feed.invalid/api", transport, max_parallel=2,
-                              clock=lambda: FETCHED)
+    answers = http_answers("http://feed.invalid/api", transport, max_parallel=2, clock=lambda: FETCHED)
+    attempts = fetch_attempts(plan, answers, payloads_df(spark, [(70, 1, D1, "co2", FETCHED, 200, "", None)])).cache()
     outcomes = {(r["site_id"], r["feed"]): r["outcome"] for r in pl.outcomes(attempts).collect()}
     assert outcomes == {(1, "generation"): "ok", (1, "demand"): "http_error", (2, "co2"): "timeout"}
+    assert all(r["payload_id"] > 70 and r["fetched_at"] == FETCHED for r in attempts.collect())
 
 
 def _emissions_rows(spark, day, site, value):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from gridflow import jobs
 from gridflow.schemas import EMISSIONS_TABLE
 from gridflow.sources import sinks
@@ -44,3 +46,30 @@ def test_monthly_table_build_replaces_whole_table(spark, sf0001, scratch):
     assert spark.read.parquet(table).count() == jobs.monthly_hourly(spark, sf0001).count()
     assert not jobs.build_monthly_table(spark, sf0001, table, as_of="2020-01-01")
     assert spark.read.parquet(table).count() == jobs.monthly_hourly(spark, sf0001).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
+def test_builds_can_be_repeated(spark, request, scratch, folder):
+    base = request.getfixturevalue(folder)
+    tables = {
+        "emissions": (lambda p: jobs.build_emissions_table(spark, base, p), jobs.daily_emissions),
+        "basic": (lambda p: jobs.build_basic_table(spark, base, p, f"{p}-csv"), jobs.daily_basic),
+        "readings": (lambda p: jobs.land_readings(spark, base, p, f"{p}-bad"), jobs.readings_conform),
+        "payload_emissions": (lambda p: jobs.build_payload_emissions_table(spark, base, p, f"{p}-bad"), jobs.payload_emissions),
+        "payload_basic": (lambda p: jobs.build_payload_basic_table(spark, base, p, f"{p}-bad"), jobs.payload_basic),
+        "payload_monthly": (lambda p: jobs.build_payload_monthly_table(spark, base, p, f"{p}-bad"), jobs.payload_monthly),
+    }
+    for name, (build, job) in tables.items():
+        want = _keyed(job(spark, base))
+        for _ in range(2):
+            build(f"{scratch}/{name}")
+            assert _keyed(spark.read.schema(job(spark, base).schema).parquet(f"{scratch}/{name}")) == want, name
+    stored = spark.read.schema(jobs.daily_basic(spark, base).schema).parquet(f"{scratch}/basic")
+    assert spark.read.option("header", True).csv(f"{scratch}/basic-csv").count() == stored.count()
+    assert spark.read.parquet(f"{scratch}/readings-bad").count() == jobs.readings_conform(spark, base).where("not time_ok").count()
+    assert jobs.gate_report(spark, base).where("complete_emissions").count() == 0
+
+
+def _keyed(df):
+    """Rows as text in the order of column names, to compare tables that store columns in another order."""
+    return sorted(str(sorted(r.asDict().items())) for r in df.collect())
