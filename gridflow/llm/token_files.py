@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridflow.llm.corpus import Scratch, summed_counts
-from gridflow.llm.tokens import word_encoder
+from gridflow.llm.tokens import WordEncoder
 from gridflow.llm.words import list_column
 
 END_ID = 2
 MAX_BITS = 16
 STEP = 512
 
+_ENCODED = "part int, block int, doc_ids array<long>, n_tokens array<long>, ids binary"
 _BLOCKS = ("part int, block int, doc_ids array<long>, n_tokens array<long>, checkpoints array<long>, payload binary")
 
 
@@ -118,15 +119,50 @@ def unpack(payload: bytes, checkpoints: np.ndarray, n: int, table: tuple[int, np
     return out.T.ravel()[:n]
 
 
-def token_counts(docs: DataFrame, tokenizer: str, vocabulary: int, end_id: int) -> np.ndarray:
+def _encode(tokenizer: str, end_id: int):
+    """One row per block of documents, with the token ids of its texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, block = WordEncoder(tokenizer), 0
+        for batch in batches:
+            for chunk in encoder.encode(batch.column("text"), end_id):
+                ids = batch.column("doc_id").slice(chunk.first_row, chunk.docs)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("part").slice(0, 1), pa.array([block], pa.int32()),
+                    pa.ListArray.from_arrays(pa.array([0, chunk.docs], pa.int32()), pa.concat_arrays([ids])),
+                    list_column(chunk.per_doc, np.array([0, chunk.docs])), pa.array([chunk.ids.astype("<u4").tobytes()], pa.binary()),
+                ], names=["part", "block", "doc_ids", "n_tokens", "ids"])
+                block += 1
+
+    return run
+
+
+def _ids_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return (np.frombuffer(ids.as_buffer(), "<u4") for ids in batch.column("ids"))
+
+
+def token_counts(encoded: DataFrame, vocabulary: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for chunk in word_encoder(tokenizer).encode(batch.column("text"), end_id):
-                total += np.bincount(chunk.ids, minlength=vocabulary)
+            for ids in _ids_of(batch):
+                total += np.bincount(ids, minlength=vocabulary)
         return total
 
-    return summed_counts(docs.select("text"), count, vocabulary)
+    return summed_counts(encoded.select("ids"), count, vocabulary)
+
+
+def _pack_blocks(book):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, ids in enumerate(_ids_of(batch)):
+                payload, checkpoints = pack(ids, *book.value)
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).slice(k, 1) for c in ("part", "block", "doc_ids", "n_tokens")),
+                     list_column(checkpoints, np.array([0, len(checkpoints)])), pa.array([payload], pa.binary())],
+                    names=["part", "block", "doc_ids", "n_tokens", "checkpoints", "payload"])
+
+    return run
 
 
 def write_token_file(docs: DataFrame, scratch: Scratch, tokenizer: str, end_id: int = END_ID, by_id: bool = True) -> None:
@@ -141,28 +177,16 @@ def write_token_file(docs: DataFrame, scratch: Scratch, tokenizer: str, end_id:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     vocabulary = max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1)
-    lengths = code_lengths(token_counts(docs, tokenizer, vocabulary, end_id))
+    if by_id:
+        docs = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    # texts are tokenized once; their ids wait in a table for the counts that the codes follow from
+    encoded = scratch.write(docs.withColumn("part", F.spark_partition_id()).mapInArrow(_encode(tokenizer, end_id), _ENCODED), "ids")
+    lengths = code_lengths(token_counts(encoded, vocabulary))
     used = np.flatnonzero(lengths)
     scratch.write(spark.createDataFrame(pa.table({"token_id": pa.array(used), "bits": pa.array(lengths[used])})), "codebook")
     book = spark.sparkContext.broadcast((lengths, canonical_codes(lengths)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = 0
-        for batch in batches:
-            for chunk in word_encoder(tokenizer).encode(batch.column("text"), end_id):
-                payload, checkpoints = pack(chunk.ids, *book.value)
-                whole = lambda x: list_column(np.asarray(x), np.array([0, len(x)]))
-                ids = batch.column("doc_id").slice(chunk.first_row, chunk.docs)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("part").slice(0, 1), pa.array([block], pa.int32()),
-                    pa.ListArray.from_arrays(pa.array([0, chunk.docs], pa.int32()), pa.concat_arrays([ids])),
-                    whole(chunk.per_doc), whole(checkpoints), pa.array([payload], pa.binary()),
-                ], names=["part", "block", "doc_ids", "n_tokens", "checkpoints", "payload"])
-                block += 1
-
-    if by_id:
-        docs = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    scratch.write(docs.withColumn("part", F.spark_partition_id()).mapInArrow(run, _BLOCKS), "blocks")
+    scratch.write(encoded.mapInArrow(_pack_blocks(book), _BLOCKS), "blocks")
+    scratch.drop("ids")
 
 
 def read_token_file(spark: SparkSession, folder: str) -> DataFrame:
