@@ -2,7 +2,7 @@
 
 A token file is a folder with two Parquet tables. ``codebook`` holds the code length of every token id
 that occurs, from its count in the whole corpus; canonical codes follow from the lengths. ``blocks``
-holds the documents in ascending doc_id order or in the order they came in, about two megabytes of text
+holds the documents in ascending doc_id order or in the order they came in, about half a million ids
 to a block:
 
     part, block    position of the block in the file
@@ -25,15 +25,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridflow.llm.corpus import Scratch, summed_counts
-from gridflow.llm.tokens import WordEncoder
-from gridflow.llm.words import list_column
+from gridflow.llm.tokens import word_encoder
+from gridflow.llm.words import binary_column, list_column
 
 END_ID = 2
 MAX_BITS = 16
 STEP = 512
+BLOCK_IDS = 1 << 19
 
-_ENCODED = "part int, block int, doc_ids array<long>, n_tokens array<long>, ids binary"
-_BLOCKS = ("part int, block int, doc_ids array<long>, n_tokens array<long>, checkpoints array<long>, payload binary")
+_ENCODED = "part int, place long, doc_id long, ids binary"
+_BLOCKS = ("part int, block long, doc_ids array<long>, n_tokens array<long>, checkpoints array<long>, payload binary")
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -120,46 +121,58 @@ def unpack(payload: bytes, checkpoints: np.ndarray, n: int, table: tuple[int, np
 
 
 def _encode(tokenizer: str, end_id: int):
-    """One row per block of documents, with the token ids of its texts."""
+    """The token ids of each document and its place in the partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, block = WordEncoder(tokenizer), 0
+        seen = 0
         for batch in batches:
-            for chunk in encoder.encode(batch.column("text"), end_id):
-                ids = batch.column("doc_id").slice(chunk.first_row, chunk.docs)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("part").slice(0, 1), pa.array([block], pa.int32()),
-                    pa.ListArray.from_arrays(pa.array([0, chunk.docs], pa.int32()), pa.concat_arrays([ids])),
-                    list_column(chunk.per_doc, np.array([0, chunk.docs])), pa.array([chunk.ids.astype("<u4").tobytes()], pa.binary()),
-                ], names=["part", "block", "doc_ids", "n_tokens", "ids"])
-                block += 1
+            for chunk in word_encoder(tokenizer).encode(batch.column("text"), end_id):
+                part, ids = (batch.column(c).slice(chunk.first_row, chunk.docs) for c in ("part", "doc_id"))
+                yield pa.RecordBatch.from_arrays(
+                    [part, pa.array(np.arange(seen, seen + chunk.docs)), ids,
+                     binary_column(chunk.ids.astype("<u4"), np.concatenate(([0], np.cumsum(chunk.per_doc))))],
+                    names=["part", "place", "doc_id", "ids"])
+                seen += chunk.docs
 
     return run
 
 
-def _ids_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    return (np.frombuffer(ids.as_buffer(), "<u4") for ids in batch.column("ids"))
+def _all_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all documents of a batch in one array, and where each document begins."""
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1] // 4
+    data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+    return data[:len(data) // 4 * 4].view("<u4")[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
 def token_counts(encoded: DataFrame, vocabulary: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for ids in _ids_of(batch):
-                total += np.bincount(ids, minlength=vocabulary)
+            if batch.num_rows:
+                total += np.bincount(_all_ids(batch.column("ids"))[0], minlength=vocabulary)
         return total
 
     return summed_counts(encoded.select("ids"), count, vocabulary)
 
 
 def _pack_blocks(book):
+    """Blocks of about ``BLOCK_IDS`` ids, each from one partition and named by the place of its first document."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, ids in enumerate(_ids_of(batch)):
-                payload, checkpoints = pack(ids, *book.value)
+            if not batch.num_rows:
+                continue
+            ids, bounds = _all_ids(batch.column("ids"))
+            part, place = np.asarray(batch.column("part")), np.asarray(batch.column("place"))
+            turn = bounds[:-1] // BLOCK_IDS
+            first = np.flatnonzero(np.concatenate(([True], (turn[1:] != turn[:-1]) | (part[1:] != part[:-1]))))
+            for a, b in zip(first.tolist(), [*first[1:].tolist(), batch.num_rows]):
+                payload, checkpoints = pack(ids[bounds[a]:bounds[b]], *book.value)
+                whole = lambda x: list_column(np.asarray(x, np.int64), np.array([0, len(x)]))
+                docs = pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), pa.concat_arrays([batch.column("doc_id").slice(a, b - a)]))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(k, 1) for c in ("part", "block", "doc_ids", "n_tokens")),
-                     list_column(checkpoints, np.array([0, len(checkpoints)])), pa.array([payload], pa.binary())],
+                    [pa.array(part[a:a + 1]), pa.array(place[a:a + 1]), docs, whole(np.diff(bounds[a:b + 1])), whole(checkpoints), pa.array([payload], pa.binary())],
                     names=["part", "block", "doc_ids", "n_tokens", "checkpoints", "payload"])
 
     return run
@@ -209,7 +222,7 @@ def read_token_file(spark: SparkSession, folder: str) -> DataFrame:
                              int(counts.sum()), table.value).astype("<u4")
                 ends = np.cumsum(counts)
                 checks = [zlib.crc32(ids[a:b]) for a, b in zip((ends - counts).tolist(), ends.tolist())]
-                same = lambda name: pa.array(np.full(len(counts), batch.column(name)[i].as_py(), np.int32))
+                same = lambda name: pa.array([batch.column(name)[i].as_py()] * len(counts), batch.column(name).type)
                 yield pa.RecordBatch.from_arrays(
                     [same("part"), same("block"), batch.column("doc_ids")[i].values, pa.array(ends - counts), pa.array(counts), pa.array(checks, pa.int64())],
                     names=["part", "block", "doc_id", "start", "n_tokens", "ids_crc32"])
@@ -221,7 +234,7 @@ def read_token_file(spark: SparkSession, folder: str) -> DataFrame:
     parts = size.groupBy("part").agg(F.sum("tokens").alias("tokens")).select("part", before(Window.orderBy("part")).alias("part_start"))
     starts = (size.withColumn("block_start", before(Window.partitionBy("part").orderBy("block"))).join(parts, "part")
               .select("part", "block", (F.col("part_start") + F.col("block_start")).alias("base")))
-    found = blocks.mapInArrow(run, "part int, block int, doc_id long, start long, n_tokens long, ids_crc32 long")
+    found = blocks.mapInArrow(run, "part int, block long, doc_id long, start long, n_tokens long, ids_crc32 long")
     return found.join(starts, ["part", "block"]).select("doc_id", (F.col("base") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
 
 

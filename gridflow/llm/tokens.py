@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from gridflow.llm.words import EXACT, FOLDED, Words, find_words, hash_ranges, te
 _SLOTS = 1 << 20
 _POOL = 1 << 22
 _BATCH = 1 << 12
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 18
 
 #: ASCII letters, digits and marks. The tokenizer splits between them and at every digit; an apostrophe
 #: or a non-ASCII character next to a byte leaves the split to the tokenizer.
@@ -58,7 +59,7 @@ class WordEncoder:
     """Encodes texts piece by piece with a tokenizer that lower-cases and splits at white space.
 
     The ids of recent pieces stay in a direct-mapped table of a fixed size; only pieces that are not
-    in it go through the tokenizer. An encoder takes some 300 MB, so a task makes its own and lets go of it at its end.
+    in it go through the tokenizer.
     """
 
     def __init__(self, path: str):
@@ -112,3 +113,9 @@ class WordEncoder:
             ids[np.arange(total) + np.repeat(chunk.doc, count)] = self.pool[np.repeat(begin, count) + within]
             per_doc = np.bincount(chunk.doc, weights=count, minlength=chunk.docs).astype(np.int64) + 1
             yield TokenChunk(chunk.first_row, chunk.docs, ids, per_doc)
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker, kept from task to task: filling its table anew takes longer than a task's texts."""
+    return WordEncoder(path)
