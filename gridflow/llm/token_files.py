@@ -120,7 +120,7 @@ def unpack(payload: bytes, checkpoints: np.ndarray, n: int, table: tuple[int, np
     return out.T.ravel()[:n]
 
 
-def _encode(tokenizer: str, end_id: int):
+def _encode(tokenizer: str, end_id: int, kind: np.dtype):
     """The token ids of each document and its place in the partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,40 +130,40 @@ def _encode(tokenizer: str, end_id: int):
                 part, ids = (batch.column(c).slice(chunk.first_row, chunk.docs) for c in ("part", "doc_id"))
                 yield pa.RecordBatch.from_arrays(
                     [part, pa.array(np.arange(seen, seen + chunk.docs)), ids,
-                     binary_column(chunk.ids.astype("<u4"), np.concatenate(([0], np.cumsum(chunk.per_doc))))],
+                     binary_column(chunk.ids.astype(kind), np.concatenate(([0], np.cumsum(chunk.per_doc))))],
                     names=["part", "place", "doc_id", "ids"])
                 seen += chunk.docs
 
     return run
 
 
-def _all_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _all_ids(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all documents of a batch in one array, and where each document begins."""
     _, offsets, data = column.buffers()
-    bounds = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1] // 4
+    bounds = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1] // kind.itemsize
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    return data[:len(data) // 4 * 4].view("<u4")[bounds[0]:bounds[-1]], bounds - bounds[0]
+    return data[:len(data) // kind.itemsize * kind.itemsize].view(kind)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def token_counts(encoded: DataFrame, vocabulary: int) -> np.ndarray:
+def token_counts(encoded: DataFrame, vocabulary: int, kind: np.dtype) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
             if batch.num_rows:
-                total += np.bincount(_all_ids(batch.column("ids"))[0], minlength=vocabulary)
+                total += np.bincount(_all_ids(batch.column("ids"), kind)[0], minlength=vocabulary)
         return total
 
     return summed_counts(encoded.select("ids"), count, vocabulary)
 
 
-def _pack_blocks(book):
+def _pack_blocks(book, kind: np.dtype):
     """Blocks of about ``BLOCK_IDS`` ids, each from one partition and named by the place of its first document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids, bounds = _all_ids(batch.column("ids"))
+            ids, bounds = _all_ids(batch.column("ids"), kind)
             part, place = np.asarray(batch.column("part")), np.asarray(batch.column("place"))
             turn = bounds[:-1] // BLOCK_IDS
             first = np.flatnonzero(np.concatenate(([True], (turn[1:] != turn[:-1]) | (part[1:] != part[:-1]))))
@@ -190,15 +190,16 @@ def write_token_file(docs: DataFrame, scratch: Scratch, tokenizer: str, end_id:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     vocabulary = max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1)
+    kind = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
     if by_id:
         docs = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     # texts are tokenized once; their ids wait in a table for the counts that the codes follow from
-    encoded = scratch.write(docs.withColumn("part", F.spark_partition_id()).mapInArrow(_encode(tokenizer, end_id), _ENCODED), "ids")
-    lengths = code_lengths(token_counts(encoded, vocabulary))
+    encoded = scratch.write(docs.withColumn("part", F.spark_partition_id()).mapInArrow(_encode(tokenizer, end_id, kind), _ENCODED), "ids")
+    lengths = code_lengths(token_counts(encoded, vocabulary, kind))
     used = np.flatnonzero(lengths)
     scratch.write(spark.createDataFrame(pa.table({"token_id": pa.array(used), "bits": pa.array(lengths[used])})), "codebook")
     book = spark.sparkContext.broadcast((lengths, canonical_codes(lengths)))
-    scratch.write(encoded.mapInArrow(_pack_blocks(book), _BLOCKS), "blocks")
+    scratch.write(encoded.mapInArrow(_pack_blocks(book, kind), _BLOCKS), "blocks")
     scratch.drop("ids")
 
 

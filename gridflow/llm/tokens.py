@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from gridflow.llm.words import EXACT, FOLDED, Words, find_words, hash_ranges, text_chunks
 
-_SLOTS = 1 << 20
+_SLOTS = 1 << 21
 _POOL = 1 << 22
 _BATCH = 1 << 12
 _CHUNK_BYTES = 1 << 18
@@ -24,6 +24,8 @@ _KIND[33:127] = 3
 _KIND[48:58] = 2
 _KIND[65:91] = _KIND[97:123] = 1
 _KIND[39] = 0
+#: UTF-8 bytes from U+00C0 to U+024F that are no letter, or one that takes a mark of its own in lower case: × ÷ İ.
+_NOT_LATIN = np.array([0xC397, 0xC3B7, 0xC4B0], np.uint16)
 
 
 def _pieces(column: pa.Array) -> Iterator[Words]:
@@ -67,6 +69,10 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.word_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.word_end[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._clear()
 
     def _clear(self) -> None:
@@ -76,18 +82,44 @@ class WordEncoder:
         self.pool = np.zeros(_POOL, np.uint32)
         self.used = 0
 
-    def _encode_new(self, chunk: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        data = chunk.data.tobytes()
-        texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(chunk.starts[at].tolist(), chunk.ends[at].tolist())]
-        count, ids = np.zeros(len(texts), np.int64), []
+    def _one_by_one(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for k in range(0, len(texts), _BATCH):  # an encoding takes far more memory than its ids
             found = [x.ids for x in self.tokenizer.encode_batch_fast(texts[k:k + _BATCH], add_special_tokens=False)]
-            count[k:k + _BATCH] = [len(x) for x in found]
-            ids.append(np.fromiter((i for x in found for i in x), np.uint32))
-        ids = np.concatenate(ids)
+            yield np.array([len(x) for x in found]), np.fromiter((i for x in found for i in x), np.uint32)
+
+    def _side_by_side(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """As ``_one_by_one`` for plain words, in half the time: each word of a joined text ends with an id for word ends."""
+        for k in range(0, len(texts), _BATCH):
+            batch = texts[k:k + _BATCH]
+            (found,) = self.tokenizer.encode_batch_fast([" ".join(batch)], add_special_tokens=False)
+            ids = np.array(found.ids, np.uint32)
+            ends = np.flatnonzero(self.word_end[ids])
+            if len(ends) == len(batch) and ends[-1] == len(ids) - 1:
+                yield np.diff(ends, prepend=-1), ids
+            else:
+                yield from self._one_by_one(batch)
+
+    def _encode_new(self, chunk: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        kind = _KIND[chunk.data]
+        pair = chunk.data[:-1].astype(np.uint16) << 8 | chunk.data[1:]
+        latin = np.flatnonzero((pair >= 0xC380) & (pair < 0xCA00) & ~np.isin(pair, _NOT_LATIN))
+        kind[latin] = kind[latin + 1] = 1
+        mixed = kind == 0
+        mixed[1:] |= (kind[1:] != kind[:-1]) | (kind[1:] == 2)
+        # a plain word has one kind of bytes, accented Latin letters being letters; its first byte may differ from the byte before the word
+        changes = np.concatenate(([0], np.cumsum(mixed)))
+        plain = (kind[chunk.starts[at]] > 0) & (changes[chunk.ends[at]] == changes[chunk.starts[at] + 1])
+        data = chunk.data.tobytes()
+        order, found = [np.flatnonzero(plain), np.flatnonzero(~plain)], []
+        for which, encode in zip(order, (self._side_by_side, self._one_by_one)):
+            texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(chunk.starts[at[which]].tolist(), chunk.ends[at[which]].tolist())]
+            found += encode(texts)
+        count, begin = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+        order, ids = np.concatenate(order), np.concatenate([i for _, i in found])
+        count[order] = np.concatenate([c for c, _ in found])
+        begin[order] = self.used + np.cumsum(count[order]) - count[order]
         if self.used + len(ids) > len(self.pool):
             self.pool = np.concatenate((self.pool[:self.used], np.zeros(max(_POOL, len(ids)), np.uint32)))
-        begin = self.used + np.cumsum(count) - count
         self.pool[self.used:self.used + len(ids)] = ids
         self.used += len(ids)
         return begin, count
