@@ -62,6 +62,11 @@ def without(docs: DataFrame, rejected: DataFrame, job: str) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["_id"], "left_anti")
 
 
+def release_memory() -> None:
+    """Gives back what this worker's Arrow pool holds but doesn't use; workers stay alive between tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def _packed(counts: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
     for block in range(0, len(counts), BLOCK):
         part = counts[block:block + BLOCK]
@@ -85,6 +90,7 @@ def summed_counts(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from rows(_packed(count(batches)))
+        release_memory()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}

@@ -16,17 +16,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridflow.llm.corpus import fold, without
+from gridflow.llm.corpus import fold, release_memory, without
 from gridflow.llm.words import LETTERS, find_words, hash_ranges, text_chunks
 
 #: Longer pieces of the vocabulary are not used.
 PIECE_BYTES = 8
 #: Longer words are cut into stretches of this many bytes, which no piece crosses.
 WORD_BYTES = 32
-#: About how many documents per language train its model.
+#: How many distinct texts per language train its model, at most.
 SAMPLE_DOCS = 400
 ROUNDS = 4
 #: Share of probability spread evenly over all pieces, so that every text has a likelihood in every language.
@@ -133,13 +133,16 @@ def _distinct_words(data: np.ndarray, offsets: np.ndarray):
     return starts[at], ends[at], which, doc
 
 
-def fit_pieces(trie: Trie, texts: pa.Array) -> np.ndarray:
-    """Piece probabilities of one language by expectation maximisation over all segmentations of its words."""
+def fit_pieces(trie: Trie, texts: pa.Array, times: np.ndarray) -> np.ndarray:
+    """Piece probabilities of one language by expectation maximisation over all segmentations of its words.
+
+    ``times`` tells how often each text counts.
+    """
     chunks = []
-    for _, data, offsets in text_chunks(texts):
-        starts, ends, which, _ = _distinct_words(data, offsets)
+    for row, data, offsets in text_chunks(texts):
+        starts, ends, which, doc = _distinct_words(data, offsets)
         order, letters, first, size = _word_slots(data, starts, ends)
-        chunks.append((letters, first, size, np.bincount(which, minlength=len(starts))[order]))
+        chunks.append((letters, first, size, np.bincount(which, times[row + doc], len(starts))[order]))
     even = trie.is_piece / trie.is_piece.sum()
     probability = even.copy()
     for _ in range(ROUNDS):
@@ -163,17 +166,23 @@ def fit_pieces(trie: Trie, texts: pa.Array) -> np.ndarray:
 
 
 def train_languages(docs: DataFrame, trie: Trie, sample: int = SAMPLE_DOCS) -> tuple[list[str], np.ndarray]:
-    """Languages of ``docs`` (text, lang) and their piece probabilities, from about ``sample`` whole documents each."""
-    known = docs.where("lang is not null and length(text) > 0")
-    rates = [(r["lang"], min(1.0, sample / r["count"])) for r in known.groupBy("lang").count().collect()]
-    if not rates:
-        return [], np.zeros((len(trie.is_piece), 0))
-    rates = docs.sparkSession.createDataFrame(rates, "lang string, rate double")
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = known.join(F.broadcast(rates), "lang").where(drawn < F.col("rate")).select("lang", "text").toArrow()
+    """Languages of ``docs`` (text, lang) and their piece probabilities, from up to ``sample`` whole texts each.
+
+    Distinct texts are drawn by hash and count as often as they occur, so every language has at least one and a text
+    with very many copies reaches the driver once.
+    """
+    known = (docs.where("lang is not null and length(text) > 0")
+             .select("lang", "text", F.xxhash64("text", F.lit(1)).alias("draw")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = (known.groupBy("lang", "draw").agg(F.count("*").alias("times"))
+             .withColumn("place", place).where(F.col("place") <= sample).drop("place"))
+    chosen = (known.join(F.broadcast(drawn), ["lang", "draw"])  # at most ``sample`` short rows a language
+              .groupBy("lang", "draw", "times").agg(F.first("text").alias("text")).toArrow())
     languages = sorted(set(chosen["lang"].to_pylist()))
-    fitted = [fit_pieces(trie, chosen.filter(pc.equal(chosen["lang"], name))["text"]) for name in languages]
-    return languages, np.stack(fitted, axis=1) if fitted else np.zeros((len(trie.is_piece), 0))
+    if not languages:
+        return [], np.zeros((len(trie.is_piece), 0))
+    of = {name: chosen.filter(pc.equal(chosen["lang"], name)).sort_by("draw") for name in languages}
+    return languages, np.stack([fit_pieces(trie, t["text"], np.asarray(t["times"], np.float64)) for t in of.values()], axis=1)
 
 
 def identify_languages(docs: DataFrame, vocabulary: str, sample: int = SAMPLE_DOCS) -> DataFrame:
@@ -210,6 +219,7 @@ def identify_languages(docs: DataFrame, vocabulary: str, sample: int = SAMPLE_DO
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array([*languages, "und"], pa.string()).take(pa.array(best)), pa.array(score)],
                 names=["doc_id", "held_out", "lang_pred", "score"])
+        release_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.drop("lang").mapInArrow(run, f"doc_id {kind}, held_out boolean, lang_pred string, score double")

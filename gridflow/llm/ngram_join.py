@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.llm.components import connected_components
-from gridflow.llm.corpus import Scratch, summed_counts, without
+from gridflow.llm.corpus import Scratch, release_memory, summed_counts, without
 from gridflow.llm.shingle_pairs import linked_pairs
 from gridflow.llm.words import (binary_column, distinct_by_doc, list_column, mix, offsets_of, shingles, words)
 
@@ -109,6 +109,7 @@ def _profiles(rarity, percent: int):
                     list_column(grams[keep], np.concatenate(([0], np.cumsum(size)))), sketches,
                     *(pa.array(np.ascontiguousarray(odd[:, k])) for k in range(len(_PARITY))),
                 ], names=["doc_id", "n_shingles", "sum_a", "sum_b", "prefix", "sketch", *_PARITY])
+        release_memory()
 
     return run
 

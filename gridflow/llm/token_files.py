@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridflow.llm.corpus import Scratch, summed_counts
+from gridflow.llm.corpus import Scratch, release_memory, summed_counts
 from gridflow.llm.tokens import word_encoder
 from gridflow.llm.words import binary_column, list_column
 
@@ -133,6 +133,7 @@ def _encode(tokenizer: str, end_id: int, kind: np.dtype):
                      binary_column(chunk.ids.astype(kind), np.concatenate(([0], np.cumsum(chunk.per_doc))))],
                     names=["part", "place", "doc_id", "ids"])
                 seen += chunk.docs
+        release_memory()
 
     return run
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from gridflow.llm.words import EXACT, FOLDED, Words, find_words, hash_ranges, text_chunks
 
-_SLOTS = 1 << 21
+_SLOTS = 1 << 20
 _POOL = 1 << 22
 _BATCH = 1 << 12
 _CHUNK_BYTES = 1 << 18

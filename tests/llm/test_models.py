@@ -218,3 +218,13 @@ def test_pipeline_stages_keep_their_columns(spark, sf0001):
         kept = stage(spark, docs, sf0001)
         assert kept.columns == docs.columns, name
         assert kept.select("doc_id").subtract(docs.select("doc_id")).count() == 0
+
+
+def test_language_of_one_repeated_text_is_predicted(spark):
+    """Made-up texts: a language whose every document is the same text, beside one of many texts."""
+    rng = random.Random(8)
+    english = ["the", "wind", "turns", "quietly", "over", "green", "hills", "and", "fields"]
+    rows = [(i, " ".join(rng.choices(english, k=30)), "en") for i in range(600)]
+    rows += [(i, "jesień przyszła wcześnie i drzewa żółkną nad rzeką", "pl") for i in range(600, 1600)]
+    found = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), piece_vocabulary(), sample=50)
+    assert {(r.lang_pred == "pl") == (r.doc_id >= 600) for r in found.collect()} == {True}
