@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 CHUNK_DOCS = 2048
 #: A shingle id keeps the upper 53 bits of its hash; the other 11 number a chunk's documents.
 GRAM_BITS = 53
