@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.llm.corpus import Scratch, summed_counts
-from gridflow.llm.words import binary_column, distinct_by_doc, mix, offsets_of, shingles, words
+from gridflow.llm.words import distinct_by_doc, list_column, mix, offsets_of, shingles, words
 
 #: Entries of the array that tells a scan which documents are in a pair.
 MEMBER_SLOTS = 1 << 20
 
 
 def _fetch_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(doc_id, grams) of the documents in ``pairs``, their sorted shingle ids as bytes.
+    """(doc_id, grams) of the documents in ``pairs``, their shingle ids.
 
     A membership array of fixed size lets the scan skip most other documents; the joins that
     follow are exact.
@@ -42,32 +42,19 @@ def _fetch_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             for chunk in words(batch.column("text")):
                 doc, grams = distinct_by_doc(*shingles(chunk))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(chunk.first_row, chunk.docs), binary_column(grams, offsets_of(doc, chunk.docs))],
+                    [batch.column("doc_id").slice(chunk.first_row, chunk.docs), list_column(grams.view(np.int64), offsets_of(doc, chunk.docs))],
                     names=["doc_id", "grams"])
 
-    return docs.mapInArrow(run, "doc_id long, grams binary")
-
-
-def _similar(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = np.zeros(batch.num_rows, bool)
-            left, right = batch.column("grams_a"), batch.column("grams_b")
-            for i in range(batch.num_rows):
-                x = np.frombuffer(left[i].as_buffer(), np.uint64)
-                y = np.frombuffer(right[i].as_buffer(), np.uint64)
-                both = np.sort(np.concatenate((x, y)))
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep[i] = 100 * shared >= percent * (len(x) + len(y) - shared)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-    return run
+    return docs.mapInArrow(run, "doc_id long, grams array<long>")
 
 
 def linked_pairs(scratch: Scratch, docs: DataFrame, pairs: DataFrame, percent: int, name: str) -> DataFrame:
     """The ``pairs`` (a, b) of documents (doc_id, text) whose sets have a Jaccard similarity of ``percent`` / 100 or more."""
     sets = scratch.write(_fetch_sets(docs, pairs), f"{name}-sets")
     side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("grams").alias(f"grams_{x}"))
-    links = scratch.write(pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(_similar(percent), "a long, b long"), name)
+    # compared row by row in the JVM: a batch of long documents' sets would not fit a Python worker
+    shared, both = F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a") + F.size("grams_b")
+    links = scratch.write(pairs.join(side("b"), "b").join(side("a"), "a")
+                          .where(100 * shared.cast("long") >= percent * (both - shared)).select("a", "b"), name)
     scratch.drop(f"{name}-sets")
     return links
