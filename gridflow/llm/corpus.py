@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -62,9 +63,22 @@ def without(docs: DataFrame, rejected: DataFrame, job: str) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["_id"], "left_anti")
 
 
-def release_memory() -> None:
-    """Gives back what this worker's Arrow pool holds but doesn't use; workers stay alive between tasks."""
-    pa.default_memory_pool().release_unused()
+Batches = Iterator[pa.RecordBatch]
+
+
+def releasing(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``run`` over a task's batches, after which the worker gives back all memory that it holds but doesn't use.
+
+    Workers stay alive between tasks, and several share an executor's memory.
+    """
+    def rows(batches: Batches) -> Batches:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+        if trim:
+            trim(0)
+
+    return rows
 
 
 def _packed(counts: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
@@ -90,7 +104,6 @@ def summed_counts(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from rows(_packed(count(batches)))
-        release_memory()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -105,7 +118,7 @@ def summed_counts(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.
             yield from rows((block + b, w, d) for b, w, d in _packed(values))
 
     blocks = -(-size // BLOCK)
-    merged = df.mapInArrow(partial, schema).repartition(min(blocks, 64), "block").mapInArrow(merge, schema)
+    merged = df.mapInArrow(releasing(partial), schema).repartition(min(blocks, 64), "block").mapInArrow(releasing(merge), schema)
     total = np.zeros(size, np.int64)
     for row in merged.collect():
         part = np.frombuffer(row["counts"], f"<u{row['width']}")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.llm.corpus import Scratch, summed_counts, without
+from gridflow.llm.corpus import Scratch, releasing, summed_counts, without
 from gridflow.llm.words import LETTERS, SHINGLE_WORDS, distinct_by_doc, mix, offsets_of, shingles, words
 
 PERCENT = 80
@@ -117,7 +117,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, percent: int = PERCEN
         items.where("item_id is not null").dropDuplicates(["item_id"])
         .mapInArrow(_item_shingles, "item_id long, gram long, size long, signature boolean"), "items")
     tables = docs.sparkSession.sparkContext.broadcast(_lookup_tables(items))
-    found = docs.where("doc_id is not null").mapInArrow(_candidates(tables, percent), "doc_id long, gram long").distinct()
+    found = docs.where("doc_id is not null").mapInArrow(releasing(_candidates(tables, percent)), "doc_id long, gram long").distinct()
     return (found.join(items.drop("signature"), "gram")
             .groupBy("doc_id", "item_id").agg(F.count("*").alias("shared"), F.first("size").alias("size"))
             .where(100 * F.col("shared") >= percent * F.col("size")))

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridflow.llm.corpus import fold, release_memory, without
+from gridflow.llm.corpus import fold, releasing, without
 from gridflow.llm.words import LETTERS, find_words, hash_ranges, text_chunks
 
 #: Longer pieces of the vocabulary are not used.
@@ -219,10 +219,9 @@ def identify_languages(docs: DataFrame, vocabulary: str, sample: int = SAMPLE_DO
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array([*languages, "und"], pa.string()).take(pa.array(best)), pa.array(score)],
                 names=["doc_id", "held_out", "lang_pred", "score"])
-        release_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.drop("lang").mapInArrow(run, f"doc_id {kind}, held_out boolean, lang_pred string, score double")
+    return docs.drop("lang").mapInArrow(releasing(run), f"doc_id {kind}, held_out boolean, lang_pred string, score double")
 
 
 def documents_with_language(docs: DataFrame, vocabulary: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.llm.components import connected_components
-from gridflow.llm.corpus import Scratch, release_memory, summed_counts, without
+from gridflow.llm.corpus import Scratch, releasing, summed_counts, without
 from gridflow.llm.shingle_pairs import linked_pairs
 from gridflow.llm.words import (binary_column, distinct_by_doc, list_column, mix, offsets_of, shingles, words)
 
@@ -109,7 +109,6 @@ def _profiles(rarity, percent: int):
                     list_column(grams[keep], np.concatenate(([0], np.cumsum(size)))), sketches,
                     *(pa.array(np.ascontiguousarray(odd[:, k])) for k in range(len(_PARITY))),
                 ], names=["doc_id", "n_shingles", "sum_a", "sum_b", "prefix", "sketch", *_PARITY])
-        release_memory()
 
     return run
 
@@ -152,7 +151,7 @@ def _links(scratch: Scratch, docs: DataFrame, profiles: DataFrame, pairs: DataFr
     sketches = profiles.select("doc_id", "n_shingles", "sketch").where("sketch is not null").dropDuplicates(["doc_id"])
     pairs = scratch.write(pairs.join(_side(sketches, "a"), "a", "left").join(_side(sketches, "b"), "b", "left")
                           .withColumns({c: F.coalesce(c, F.lit(0)) for c in ("n_shingles_a", "n_shingles_b")})
-                          .mapInArrow(_sketches_agree(percent), "a long, b long"), f"{name}-pairs")
+                          .mapInArrow(releasing(_sketches_agree(percent)), "a long, b long"), f"{name}-pairs")
     return linked_pairs(scratch, docs, pairs, percent, name)
 
 
@@ -167,7 +166,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     spark = docs.sparkSession
     scratch = Scratch(spark, "ngram_join")
     rarity = spark.sparkContext.broadcast(_rarity(document_frequencies(docs)))
-    profiles = scratch.write(docs.mapInArrow(_profiles(rarity, percent), _PROFILE), "profiles")
+    profiles = scratch.write(docs.mapInArrow(releasing(_profiles(rarity, percent)), _PROFILE), "profiles")
 
     same = ["n_shingles", "sum_a", "sum_b"]
     classes = scratch.write(profiles.where("n_shingles > 0 and doc_id is not null")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.llm.corpus import Scratch, summed_counts
+from gridflow.llm.corpus import Scratch, releasing, summed_counts
 from gridflow.llm.words import distinct_by_doc, list_column, mix, offsets_of, shingles, words
 
 #: Entries of the array that tells a scan which documents are in a pair.
@@ -45,7 +45,7 @@ def _fetch_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                     [batch.column("doc_id").slice(chunk.first_row, chunk.docs), list_column(grams.view(np.int64), offsets_of(doc, chunk.docs))],
                     names=["doc_id", "grams"])
 
-    return docs.mapInArrow(run, "doc_id long, grams array<long>")
+    return docs.mapInArrow(releasing(run), "doc_id long, grams array<long>")
 
 
 def linked_pairs(scratch: Scratch, docs: DataFrame, pairs: DataFrame, percent: int, name: str) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridflow.llm.corpus import Scratch, release_memory, summed_counts
+from gridflow.llm.corpus import Scratch, releasing, summed_counts
 from gridflow.llm.tokens import word_encoder
 from gridflow.llm.words import binary_column, list_column
 
@@ -133,7 +133,6 @@ def _encode(tokenizer: str, end_id: int, kind: np.dtype):
                      binary_column(chunk.ids.astype(kind), np.concatenate(([0], np.cumsum(chunk.per_doc))))],
                     names=["part", "place", "doc_id", "ids"])
                 seen += chunk.docs
-        release_memory()
 
     return run
 
@@ -195,12 +194,12 @@ def write_token_file(docs: DataFrame, scratch: Scratch, tokenizer: str, end_id:
     if by_id:
         docs = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     # texts are tokenized once; their ids wait in a table for the counts that the codes follow from
-    encoded = scratch.write(docs.withColumn("part", F.spark_partition_id()).mapInArrow(_encode(tokenizer, end_id, kind), _ENCODED), "ids")
+    encoded = scratch.write(docs.withColumn("part", F.spark_partition_id()).mapInArrow(releasing(_encode(tokenizer, end_id, kind)), _ENCODED), "ids")
     lengths = code_lengths(token_counts(encoded, vocabulary, kind))
     used = np.flatnonzero(lengths)
     scratch.write(spark.createDataFrame(pa.table({"token_id": pa.array(used), "bits": pa.array(lengths[used])})), "codebook")
     book = spark.sparkContext.broadcast((lengths, canonical_codes(lengths)))
-    scratch.write(encoded.mapInArrow(_pack_blocks(book, kind), _BLOCKS), "blocks")
+    scratch.write(encoded.mapInArrow(releasing(_pack_blocks(book, kind)), _BLOCKS), "blocks")
     scratch.drop("ids")
 
 
@@ -236,7 +235,7 @@ def read_token_file(spark: SparkSession, folder: str) -> DataFrame:
     parts = size.groupBy("part").agg(F.sum("tokens").alias("tokens")).select("part", before(Window.orderBy("part")).alias("part_start"))
     starts = (size.withColumn("block_start", before(Window.partitionBy("part").orderBy("block"))).join(parts, "part")
               .select("part", "block", (F.col("part_start") + F.col("block_start")).alias("base")))
-    found = blocks.mapInArrow(run, "part int, block long, doc_id long, start long, n_tokens long, ids_crc32 long")
+    found = blocks.mapInArrow(releasing(run), "part int, block long, doc_id long, start long, n_tokens long, ids_crc32 long")
     return found.join(starts, ["part", "block"]).select("doc_id", (F.col("base") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
 
 
