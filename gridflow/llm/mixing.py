@@ -8,6 +8,7 @@ draws the same counts. The copies are then put in one global random order.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 import numpy as np
@@ -20,6 +21,8 @@ from pyspark.sql.types import LongType
 TEMPERATURE = 0.7
 #: Means above this are drawn as a sum of independent parts, so that the inversion stays exact.
 _PART = 32.0
+#: Expected characters of the mix per partition, at most.
+PARTITION_CHARS = 64 << 20
 
 
 def poisson_counts(seeds: np.ndarray, rates: np.ndarray) -> np.ndarray:
@@ -48,8 +51,8 @@ def _copies(seed: pd.Series, rate: pd.Series) -> pd.Series:
     return pd.Series(poisson_counts(seed.to_numpy(np.int64).view(np.uint64), rate.fillna(0).to_numpy(float)))
 
 
-def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, size: float = 1.0) -> DataFrame:
-    """(source, rate): the mean number of copies of a document of each source.
+def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, size: float = 1.0) -> tuple[DataFrame, float]:
+    """(source, rate), the mean number of copies of a document of each source, and the expected length of the mix.
 
     ``size`` is the expected length of the mix in characters over that of ``docs``. Sources are measured
     in characters, so a source of long documents does not outweigh the others. Sources that ``weights``
@@ -66,8 +69,9 @@ def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, si
     sizes = sizes.withColumn("wanted", wanted)
     total = sizes.agg(F.sum("chars").alias("c"), F.sum("wanted").alias("w")).first()
     if not total["w"]:
-        return sizes.select("source", F.lit(0.0).alias("rate"))
-    return sizes.select("source", (F.col("wanted") / total["w"] * total["c"] * size / F.col("chars")).alias("rate"))
+        return sizes.select("source", F.lit(0.0).alias("rate")), 0.0
+    rate = F.col("wanted") / total["w"] * total["c"] * size / F.col("chars")
+    return sizes.select("source", rate.alias("rate")), total["c"] * size
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, size: float = 1.0,
@@ -76,15 +80,19 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, siz
 
     Each row appears as often as its document drew; equal doc_ids draw alike. Rows without a doc_id draw
     from a hash of their text. Sources are never dealt to one task: the rates join as a small table, and
-    the order comes from a hash of document and copy number.
+    the order comes from a hash of document and copy number. Partitions grow in number with the mix, not in
+    size. Other columns may have any name: each row travels as one value.
     """
-    rates = source_rates(docs, weights, size).select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
+    spark = docs.sparkSession
+    rates, chars = source_rates(docs, weights, size)
     identity = F.coalesce(F.xxhash64("doc_id", F.lit(seed)), F.lit(0))
     identity = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(identity)
-    drawn = (docs.withColumn("_seed", identity)
-             .join(rates, F.col("source").eqNullSafe(F.col("_source")), "left")
-             .withColumn("_copies", F.pandas_udf(_copies, LongType())("_seed", "_rate"))
-             .where("_copies > 0")
-             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-             .withColumn("_order", F.xxhash64("_seed", "_copy")))
-    return drawn.repartition("_order").sortWithinPartitions("_order").select(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), identity.alias("seed"), F.col("source").alias("origin"))
+    drawn = (rows.join(rates, rows["origin"].eqNullSafe(rates["source"]), "left")
+             .select("row", "seed", F.pandas_udf(_copies, LongType())("seed", "rate").alias("copies"))
+             .where("copies > 0")
+             .select("row", "seed", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+             .select("row", F.xxhash64("seed", "copy").alias("order")))
+    partitions = math.ceil(chars / PARTITION_CHARS)
+    more = [partitions] if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+    return drawn.repartition(*more, "order").sortWithinPartitions("order").select("row.*")

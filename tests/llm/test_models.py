@@ -48,6 +48,22 @@ def test_mix_meets_the_target_weights(spark):
     assert mix_sources(docs.limit(0)).collect() == []
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    names = ["_copies", "_order", "_source", "_seed", "row", "order", "rate", "a.b"]
+    docs = spark.createDataFrame([(i, "abc", "s", *(f"{n}{i}" for n in names)) for i in range(50)],
+                                 ["doc_id", "text", "source", *names])
+    mixed = mix_sources(docs, size=3.0)
+    assert mixed.columns == docs.columns
+    found = mixed.collect()
+    assert len(found) > 100 and set(found) <= set(docs.collect())
+
+
+def test_mix_partitions_follow_its_size(spark, monkeypatch):
+    monkeypatch.setattr("gridflow.llm.mixing.PARTITION_CHARS", 1000)
+    docs = spark.range(2000).selectExpr("id AS doc_id", "'abcdefghi' AS text", "'s' AS source")
+    assert mix_sources(docs).rdd.getNumPartitions() == 20
+
+
 def test_url_rules_and_model(spark):
     urls = {
         "http://a.com/x": ("a.com", "/x", "com/", "allow"), "HTTPS://EXAMPLE.com/en/1?q#f": ("example.com", "/en/1", "example.com/en/", "block"),
