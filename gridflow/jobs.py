@@ -20,7 +20,7 @@ from gridflow.operators import intervals
 from gridflow.operators.pivot import pivot_wide
 from gridflow.operators.readings import conform
 from gridflow.operators.resample import hourly_last
-from gridflow.plans import charts, coverage, history, ingest, legacy, nightly, payload_ingest, reports, revisions, scores
+from gridflow.plans import bridged, charts, coverage, history, ingest, legacy, nightly, payload_ingest, reports, revisions, scores
 from gridflow.plans.ingest import as_date_column, as_of_date, trailing_days
 from gridflow.schemas import BASIC_FEEDS, BASIC_FIELDS, BASIC_MEASURES, EMISSIONS_FIELDS, EMISSIONS_TABLE, HOURLY_FILE
 from gridflow.sources import payloads as pl
@@ -190,6 +190,21 @@ def day_scores(spark: SparkSession, base: str, day: dt.date | str | None = None,
     return history.day_scores(spark, store, day)
 
 
+def nightly_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Each interval's score when first published, and its score over all readings and days since."""
+    return history.nightly_replay(tables.readings(_ready(spark), base))
+
+
+def gap_bridged_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Scores of every expected interval, with missing values bridged from their neighbours."""
+    return bridged.bridged_scores(tables.readings(_ready(spark), base), tables.clock_changes(spark, base))
+
+
+def green_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Per site, day and duration, the stretch of hours with the highest mean score."""
+    return bridged.best_windows(gap_bridged_scores(spark, base))
+
+
 def full_history_score(spark: SparkSession, base: str, day: dt.date | str | None = None) -> DataFrame:
     """Scores over one history of the old store, the readings and the landed responses, the later source winning a site-day."""
     return history.full_history_scores(legacy_migration(spark, base), daily_emissions(spark, base), payload_emissions(spark, base), day)

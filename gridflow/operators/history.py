@@ -68,14 +68,40 @@ def summarise_days(rows: DataFrame) -> DataFrame:
     return days.select("site_id", "day", "co2_max", "rest_min", "rest_max", _hulls("_points").alias("hull"))
 
 
+def _raw_ends() -> tuple[Column, Column]:
+    """The lowest and highest raw score of a summary's rows when the site's CO2 maximum is ``_co2_max``."""
+    raw = F.transform("hull", lambda p: sustainability_raw(p["pct"], p["imp"], F.try_divide(p["co2"], F.col("_co2_max"))))
+    flat = F.col("_co2_max") == 0
+    return (F.when(flat, F.col("rest_min")).otherwise(F.array_min(raw)), F.when(flat, F.col("rest_max")).otherwise(F.array_max(raw)))
+
+
+def _up_to_each_day(days: pd.DataFrame) -> pd.DataFrame:
+    """Turns one site's daily summaries into summaries of all its days so far."""
+    days, hull, hulls = days.sort_values("day"), [], []
+    for points in days["hull"]:
+        hull = convex_hull(hull + [(p["co2"], p["rest"], p["pct"], p["imp"]) for p in points])
+        hulls.append([{"co2": c[0], "pct": c[2], "imp": c[3]} for c in hull])
+    return days.assign(hull=hulls, co2_max=days["co2_max"].cummax().ffill(), rest_min=days["rest_min"].cummin().ffill(),
+                       rest_max=days["rest_max"].cummax().ffill())
+
+
+def scales_up_to_each_day(summaries: DataFrame) -> DataFrame:
+    """(site_id, day, _co2_max, _raw_min, _raw_max): what a site's days up to and including each day normalise scores by.
+
+    A site's summaries are a few numbers a day, so they are walked through in one task.
+    """
+    with_rest = F.transform("hull", lambda p: F.struct(p["co2"].alias("co2"), p["pct"].alias("pct"), p["imp"].alias("imp"),
+                                                       _rest(p["pct"], p["imp"]).alias("rest")))
+    so_far = summaries.withColumn("hull", with_rest).groupBy("site_id").applyInPandas(_up_to_each_day, SUMMARY)
+    lo, hi = _raw_ends()
+    return so_far.withColumnRenamed("co2_max", "_co2_max").select("site_id", "day", "_co2_max", lo.alias("_raw_min"), hi.alias("_raw_max"))
+
+
 def site_scales(summaries: DataFrame) -> DataFrame:
     """(site_id, _co2_max, _raw_min, _raw_max): what all days of a site together normalise its scores by."""
     maxima = summaries.groupBy("site_id").agg(F.max("co2_max").alias("_co2_max"))
-    raw = F.transform("hull", lambda p: sustainability_raw(p["pct"], p["imp"], F.try_divide(p["co2"], F.col("_co2_max"))))
-    flat = F.col("_co2_max") == 0
-    days = summaries.join(maxima, "site_id").select(
-        "site_id", "_co2_max", F.when(flat, F.col("rest_min")).otherwise(F.array_min(raw)).alias("lo"),
-        F.when(flat, F.col("rest_max")).otherwise(F.array_max(raw)).alias("hi"))
+    lo, hi = _raw_ends()
+    days = summaries.join(maxima, "site_id").select("site_id", "_co2_max", lo.alias("lo"), hi.alias("hi"))
     return days.groupBy("site_id", "_co2_max").agg(F.min("lo").alias("_raw_min"), F.max("hi").alias("_raw_max"))
 
 

@@ -67,6 +67,27 @@ def skipped_quarters(clock_changes: DataFrame) -> DataFrame:
         *[_or_zero(F.bit_or(_bit(quarter, half))).alias(f"skipped_{half}") for half in (0, 1)])
 
 
+def _has(name: str, quarter: Column) -> Column:
+    half = lambda h: F.call_function("getbit", F.col(f"{name}_{h}"), quarter - h * HALF)
+    return F.when(quarter < HALF, half(0)).otherwise(half(1)) == 1
+
+
+def _expected_quarters() -> Column:
+    return F.filter(F.array(*[F.lit(q) for q in range(QUARTERS)]), lambda q: ~_has("skipped", q))
+
+
+def _clock(quarter: Column) -> Column:
+    return F.col("day").cast("timestamp_ntz") + F.make_dt_interval(mins=quarter * 15)
+
+
+def expected_intervals(site_days: DataFrame, clock_changes: DataFrame) -> DataFrame:
+    """(site_id, day, place, time) of every interval that the clock doesn't skip, numbered from 0 within its day."""
+    marked = site_days.join(F.broadcast(skipped_quarters(clock_changes)), "day", "left")  # two days a year
+    marked = marked.withColumns({f"skipped_{half}": _or_zero(F.col(f"skipped_{half}")) for half in (0, 1)})
+    return (marked.select("site_id", "day", F.posexplode(_expected_quarters()).alias("place", "quarter"))
+            .select("site_id", "day", "place", _clock(F.col("quarter")).alias("time")))
+
+
 def interval_maps(site_days: DataFrame, readings: DataFrame, clock_changes: DataFrame) -> DataFrame:
     """Every feed of every row of ``site_days`` (site_id, day) with its usable and skipped quarters."""
     grid = site_days.select("site_id", "day", F.explode(F.array(*[F.lit(f) for f in STORED_FIELDS])).alias("feed"))
@@ -89,16 +110,11 @@ def missing_runs(maps: DataFrame) -> DataFrame:
 
     Runs are read off the list of a day's expected quarters, so a skipped hour neither breaks nor lengthens one.
     """
-    def has(name: str, quarter: Column) -> Column:
-        half = lambda h: F.call_function("getbit", F.col(f"{name}_{h}"), quarter - h * HALF)
-        return F.when(quarter < HALF, half(0)).otherwise(half(1)) == 1
-
-    expected = F.filter(F.array(*[F.lit(q) for q in range(QUARTERS)]), lambda q: ~has("skipped", q))
-    gaps = maps.withColumn("_expected", expected).withColumn(
-        "_gap", F.filter(F.sequence(F.lit(0), F.size("_expected") - 1), lambda i: ~has("usable", F.col("_expected")[i])))
+    gaps = maps.withColumn("_expected", _expected_quarters()).withColumn(
+        "_gap", F.filter(F.sequence(F.lit(0), F.size("_expected") - 1), lambda i: ~_has("usable", F.col("_expected")[i])))
     # a place whose neighbour on one side is no gap starts or ends a run
     edge = lambda step: F.filter("_gap", lambda i: ~F.array_contains("_gap", i + step))
     runs = gaps.select("site_id", "day", "feed", "_expected", F.explode(F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last"))).alias("r"))
-    clock = lambda place: F.col("day").cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("_expected")[place] * 15)
+    clock = lambda place: _clock(F.col("_expected")[place])
     return runs.select("site_id", "day", "feed", clock(F.col("r.first")).alias("start_time"), clock(F.col("r.last")).alias("end_time"),
                        (F.col("r.last") - F.col("r.first") + 1).cast("int").alias("n_intervals"))

@@ -21,6 +21,8 @@ from gridflow.schemas import BASIC_FEEDS, FEEDS
 from gridflow.sources.payloads import OK, outcomes
 
 SITE_DAY = ["site_id", "day"]
+#: Readings that come longer than this after their day's end are late.
+LATE_HOURS = 24.0
 
 
 def _feed_flags(feeds: tuple[str, ...] = FEEDS) -> list[Column]:
@@ -63,11 +65,19 @@ def site_day_ready_times(readings: DataFrame) -> DataFrame:
         *SITE_DAY, ready.alias("ready_at"), last_feed.alias("last_feed"), "last_received_at")
 
 
-def late_arrivals(readings: DataFrame, late_hours: float = 24.0) -> DataFrame:
+def _delay_hours() -> Column:
+    return F.timestamp_diff("MICROSECOND", day_end(F.col("day")), F.col("received_at")) / F.lit(3.6e9)
+
+
+def on_time(late_hours: float = LATE_HOURS) -> Column:
+    """Whether a reading came before it counts as late."""
+    return _delay_hours() <= F.lit(late_hours)
+
+
+def late_arrivals(readings: DataFrame, late_hours: float = LATE_HOURS) -> DataFrame:
     """Per site, day and feed with late readings: counts and the worst delay in hours."""
     once = distinct_deliveries(readings, "site_id", "day", "feed", "received_at")
-    delay = F.timestamp_diff("MICROSECOND", day_end(F.col("day")), F.col("received_at")) / F.lit(3.6e9)
-    grouped = once.withColumn("_delay", delay).groupBy("site_id", "day", "feed").agg(
+    grouped = once.withColumn("_delay", _delay_hours()).groupBy("site_id", "day", "feed").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("_delay") > F.lit(late_hours)).alias("n_late"),
         F.max("_delay").alias("max_delay_hours"),

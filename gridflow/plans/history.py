@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridflow.operators.history import SUMMARY, score_with, scored_by, site_scales, summarise_days
+from gridflow.operators.history import SUMMARY, scales_up_to_each_day, score_with, scored_by, site_scales, summarise_days
 from gridflow.operators.scoring import score_intervals
-from gridflow.plans.ingest import as_date_column
+from gridflow.plans.coverage import on_time
+from gridflow.plans.ingest import as_date_column, emissions_rows
 from gridflow.plans.legacy import typed_legacy
 from gridflow.plans.scores import LEGACY_SCORE_INPUTS, SCORED_LEGACY_COLUMNS
 from gridflow.schemas import EMISSIONS_COLUMNS
@@ -67,6 +68,20 @@ def score_restatements(legacy: DataFrame) -> DataFrame:
         F.count("_shift").alias("n_scores"), F.round(F.max(F.abs("_shift")), 6).alias("max_shift"), F.round(F.avg("_shift"), 6).alias("mean_shift"))
 
 
+def nightly_replay(readings: DataFrame) -> DataFrame:
+    """The score of each interval when its night's run first published it, next to its score over all readings.
+
+    A night knows the readings that came in time, and the days up to its own. The scales of all nights follow from
+    the days' summaries, so no history is scored more than once.
+    """
+    inputs = [*SITE_DAY, "time", "interconnection", "actual_demand", "co2emission", "renewable_percentage"]
+    first = materialize(emissions_rows(readings.where(on_time())).select(*inputs))
+    scales = scales_up_to_each_day(summarise_days(first)).select(*SITE_DAY, F.struct("_co2_max", "_raw_min", "_raw_max").alias("_scale"))
+    published = first.join(scales, SITE_DAY).select(*SITE_DAY, "time", scored_by("_scale").alias("published_score"))
+    final = score_intervals(emissions_rows(readings).select(*inputs)).select(*SITE_DAY, "time", F.col("sustainability").alias("final_score"))
+    return published.join(final, [*SITE_DAY, "time"], "full")
+
+
 def merged_history(old_and_rebuilt: DataFrame, fetched: DataFrame) -> DataFrame:
     """Emissions rows of all sources; of each site-day only the rows of its last source in ``ORIGINS``.
 
