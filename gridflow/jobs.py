@@ -20,7 +20,7 @@ from gridflow.operators import intervals
 from gridflow.operators.pivot import pivot_wide
 from gridflow.operators.readings import conform
 from gridflow.operators.resample import hourly_last
-from gridflow.plans import bridged, charts, coverage, history, ingest, legacy, nightly, payload_ingest, reports, revisions, scores
+from gridflow.plans import bridged, charts, coverage, estimates, history, ingest, legacy, nightly, payload_ingest, reports, revisions, scores
 from gridflow.plans.ingest import as_date_column, as_of_date, trailing_days
 from gridflow.schemas import BASIC_FEEDS, BASIC_FIELDS, BASIC_MEASURES, EMISSIONS_FIELDS, EMISSIONS_TABLE, HOURLY_FILE
 from gridflow.sources import payloads as pl
@@ -205,6 +205,16 @@ def green_windows(spark: SparkSession, base: str) -> DataFrame:
     return bridged.best_windows(gap_bridged_scores(spark, base))
 
 
+def co2_estimates(spark: SparkSession, base: str) -> DataFrame:
+    """Each interval's CO2 as its site's other days predict it, next to the reading."""
+    return estimates.co2_estimates(tables.readings(_ready(spark), base), tables.clock_changes(spark, base))
+
+
+def demand_forecast(spark: SparkSession, base: str, day: dt.date | str | None = None) -> DataFrame:
+    """Each site's demand on ``day``, by default its latest day, as the days before predict it."""
+    return estimates.demand_forecast(tables.readings(_ready(spark), base), tables.clock_changes(spark, base), day)
+
+
 def full_history_score(spark: SparkSession, base: str, day: dt.date | str | None = None) -> DataFrame:
     """Scores over one history of the old store, the readings and the landed responses, the later source winning a site-day."""
     return history.full_history_scores(legacy_migration(spark, base), daily_emissions(spark, base), payload_emissions(spark, base), day)

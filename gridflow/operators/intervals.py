@@ -88,6 +88,14 @@ def expected_intervals(site_days: DataFrame, clock_changes: DataFrame) -> DataFr
             .select("site_id", "day", "place", _clock(F.col("quarter")).alias("time")))
 
 
+def at_expected_intervals(rows: DataFrame, clock_changes: DataFrame) -> DataFrame:
+    """``rows`` (day, time and others) whose time is an expected interval of their day."""
+    quarter = quarter_of(F.col("time"))
+    marked = rows.where((F.to_date("time") == F.col("day")) & quarter.isNotNull()).join(
+        F.broadcast(skipped_quarters(clock_changes)), "day", "left")  # two days a year
+    return marked.where(F.col("skipped_0").isNull() | ~_has("skipped", quarter)).select(*rows.columns)
+
+
 def interval_maps(site_days: DataFrame, readings: DataFrame, clock_changes: DataFrame) -> DataFrame:
     """Every feed of every row of ``site_days`` (site_id, day) with its usable and skipped quarters."""
     grid = site_days.select("site_id", "day", F.explode(F.array(*[F.lit(f) for f in STORED_FIELDS])).alias("feed"))
