@@ -84,7 +84,7 @@ def readings_conform(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_effective_time(spark: SparkSession, base: str) -> DataFrame:
-    return coverage.parse_check(tables.readings(_ready(spark), base))
+    return coverage.parse_check(tables.dealt_readings(_ready(spark), base))
 
 
 def zero_fill_audit(spark: SparkSession, base: str) -> DataFrame:

@@ -36,6 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of a stored file, or of all files in a folder."""
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Deletes a staging folder this library created earlier in the same run."""
     fs, hpath = _fs_and_path(spark, path)

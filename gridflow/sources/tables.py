@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.schemas import TABLE_SCHEMAS
+from gridflow.sources.sinks import stored_bytes
+
+#: Stored bytes of readings that one task groups; about a million rows.
+TASK_BYTES = 16 << 20
 
 
 def table_path(base: str, name: str) -> str:
@@ -23,6 +27,17 @@ def readings(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "grid_readings")
 
 
+def dealt_readings(spark: SparkSession, base: str, *keys: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """The readings dealt out by ``keys``, by default whole site-days, to tasks that grow in number with the table.
+
+    Hardly two readings share a delivery or a pivot cell of the same file split, so grouping them where they are read
+    would only hold whole splits in memory. Grouping by columns that include ``keys`` needs no further shuffle.
+    """
+    size = stored_bytes(spark, table_path(base, "grid_readings"))
+    tasks = max(spark.sparkContext.defaultParallelism, -(-size // task_bytes))
+    return readings(spark, base).repartition(tasks, *(keys or ("site_id", "day")))
+
+
 def payloads(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "feed_payloads")
 

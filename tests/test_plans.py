@@ -9,6 +9,7 @@ import pytest
 from gridflow import jobs
 from gridflow.plans import ingest, scores
 from gridflow.sources import tables
+from gridflow.sources.sinks import stored_bytes
 
 READING_JOBS = [
     jobs.daily_emissions, jobs.daily_basic, jobs.monthly_hourly, jobs.interval_sustainability,
@@ -62,3 +63,24 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     c = sorted(tuple(r) for r in ingest.basic_rows(readings.repartition(1)).collect())
     d = sorted(tuple(r) for r in ingest.basic_rows(readings.repartition(5)).collect())
     assert a == b and c == d
+
+
+DEALT_JOBS = [
+    jobs.parse_effective_time,
+]
+
+
+@pytest.mark.parametrize("job", DEALT_JOBS, ids=lambda j: j.__name__)
+def test_readings_are_dealt_out_before_they_are_grouped(spark, sf0001, job):
+    _, *dealt = _plan(job(spark, sf0001)).split("REPARTITION_BY_NUM")
+    assert dealt
+    for below in dealt:
+        steps = below.split("FileScan")[0]
+        assert "Aggregate" not in steps and "Sort" not in steps
+
+
+def test_dealt_readings_get_more_tasks_as_the_table_grows(spark, sf0001):
+    size = stored_bytes(spark, tables.table_path(sf0001, "grid_readings"))
+    few, many = (tables.dealt_readings(spark, sf0001, task_bytes=size // n) for n in (10, 40))
+    assert 10 <= few.rdd.getNumPartitions() <= 11 and 40 <= many.rdd.getNumPartitions() <= 41
+    assert many.count() == tables.readings(spark, sf0001).count()
