@@ -329,7 +329,7 @@ def conflicting_readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def time_format_mix(spark: SparkSession, base: str) -> DataFrame:
-    return coverage.time_format_mix(tables.readings(_ready(spark), base))
+    return coverage.time_format_mix(tables.dealt_readings(_ready(spark), base, "reading_id"))
 
 
 def unmapped_fields(spark: SparkSession, base: str) -> DataFrame:
