@@ -80,7 +80,7 @@ def trailing_window(spark: SparkSession, base: str, as_of: dt.date | str | None
 
 def readings_conform(spark: SparkSession, base: str) -> DataFrame:
     """Clean typed readings: one per delivery, parsed time, normalised zone code."""
-    return conform(tables.readings(_ready(spark), base))
+    return conform(tables.dealt_readings(_ready(spark), base))
 
 
 def parse_effective_time(spark: SparkSession, base: str) -> DataFrame:

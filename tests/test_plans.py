@@ -68,6 +68,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
 DEALT_JOBS = [
     jobs.parse_effective_time,
     jobs.time_format_mix,
+    jobs.readings_conform,
 ]
 
 
