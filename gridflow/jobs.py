@@ -343,7 +343,8 @@ def zone_code_mismatches(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_row_counts(spark: SparkSession, base: str) -> DataFrame:
-    return coverage.feed_row_counts(tables.readings(_ready(spark), base))
+    days = coverage.reporting_spine(tables.readings(_ready(spark), base))
+    return coverage.feed_row_counts(tables.dealt_readings(spark, base), days=days)
 
 
 def _interval_maps(spark: SparkSession, base: str) -> DataFrame:

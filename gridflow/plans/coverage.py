@@ -235,9 +235,9 @@ def missing_reading_days(readings: DataFrame) -> DataFrame:
     return missing_days(reporting_spine(readings), readings, ["site_id"]).select("site_id", "day")
 
 
-def feed_row_counts(readings: DataFrame, feeds: tuple[str, ...] = FEEDS) -> DataFrame:
-    """Deliveries and usable readings per site, day and feed over each site's span."""
-    days = reporting_spine(readings).select("site_id", "day")
+def feed_row_counts(readings: DataFrame, feeds: tuple[str, ...] = FEEDS, days: DataFrame | None = None) -> DataFrame:
+    """Deliveries and usable readings per site, day and feed over each site's span, or over its ``days``."""
+    days = (days or reporting_spine(readings)).select("site_id", "day")
     grid = days.select("site_id", "day", F.explode(F.array(*[F.lit(f) for f in feeds])).alias("feed"))
     once = with_parsed_time(distinct_deliveries(readings, "site_id", "day", "feed", "effective_time", "value"))
     counts = once.groupBy("site_id", "day", "feed").agg(

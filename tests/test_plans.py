@@ -69,6 +69,7 @@ DEALT_JOBS = [
     jobs.parse_effective_time,
     jobs.time_format_mix,
     jobs.readings_conform,
+    jobs.feed_row_counts,
 ]
 
 
