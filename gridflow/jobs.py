@@ -57,12 +57,12 @@ def net_flow_consistency(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_emissions(spark: SparkSession, base: str) -> DataFrame:
     """The 15-minute emissions table of every complete site-day."""
-    return ingest.emissions_rows(tables.readings(_ready(spark), base))
+    return ingest.emissions_rows(tables.dealt_readings(_ready(spark), base))
 
 
 def daily_basic(spark: SparkSession, base: str) -> DataFrame:
     """The 15-minute basic table of every site-day complete for its three feeds."""
-    return ingest.basic_rows(tables.readings(_ready(spark), base))
+    return ingest.basic_rows(tables.dealt_readings(_ready(spark), base))
 
 
 def monthly_hourly(spark: SparkSession, base: str, as_of: dt.date | str | None = None,

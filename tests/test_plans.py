@@ -70,6 +70,7 @@ DEALT_JOBS = [
     jobs.time_format_mix,
     jobs.readings_conform,
     jobs.feed_row_counts,
+    jobs.daily_emissions, jobs.daily_basic,
 ]
 
 
