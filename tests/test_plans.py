@@ -71,6 +71,7 @@ DEALT_JOBS = [
     jobs.readings_conform,
     jobs.feed_row_counts,
     jobs.daily_emissions, jobs.daily_basic,
+    jobs.earliest_rows,
 ]
 
 
