@@ -72,6 +72,7 @@ DEALT_JOBS = [
     jobs.feed_row_counts,
     jobs.daily_emissions, jobs.daily_basic,
     jobs.earliest_rows,
+    jobs.emissions_history_upsert,
 ]
 
 
