@@ -73,6 +73,7 @@ DEALT_JOBS = [
     jobs.daily_emissions, jobs.daily_basic,
     jobs.earliest_rows,
     jobs.emissions_history_upsert,
+    jobs.legacy_rebuild_reconciliation,
 ]
 
 
