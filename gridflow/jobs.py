@@ -317,15 +317,15 @@ def site_day_ready_times(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
-    return coverage.late_arrivals(tables.readings(_ready(spark), base))
+    return coverage.late_arrivals(tables.dealt_readings(_ready(spark), base))
 
 
 def redelivered_readings(spark: SparkSession, base: str) -> DataFrame:
-    return coverage.redelivered_readings(tables.readings(_ready(spark), base))
+    return coverage.redelivered_readings(tables.dealt_readings(_ready(spark), base))
 
 
 def conflicting_readings(spark: SparkSession, base: str) -> DataFrame:
-    return coverage.conflicting_readings(tables.readings(_ready(spark), base))
+    return coverage.conflicting_readings(tables.dealt_readings(_ready(spark), base))
 
 
 def time_format_mix(spark: SparkSession, base: str) -> DataFrame:

@@ -74,6 +74,7 @@ DEALT_JOBS = [
     jobs.earliest_rows,
     jobs.emissions_history_upsert,
     jobs.legacy_rebuild_reconciliation,
+    jobs.redelivered_readings, jobs.late_arrivals, jobs.conflicting_readings,
 ]
 
 
