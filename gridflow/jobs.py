@@ -471,7 +471,7 @@ def gate_report(spark: SparkSession, base: str) -> DataFrame:
 # ---- energy roll-ups ------------------------------------------------------------------------
 
 def _site_energy(spark: SparkSession, base: str) -> DataFrame:
-    return reports.site_energy_sums(ingest.emissions_before_fill(tables.readings(_ready(spark), base)))
+    return reports.site_energy_sums(ingest.emissions_before_fill(tables.dealt_readings(_ready(spark), base)))
 
 
 def site_daily_energy(spark: SparkSession, base: str) -> DataFrame:

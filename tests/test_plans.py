@@ -75,6 +75,7 @@ DEALT_JOBS = [
     jobs.emissions_history_upsert,
     jobs.legacy_rebuild_reconciliation,
     jobs.redelivered_readings, jobs.late_arrivals, jobs.conflicting_readings,
+    jobs.site_daily_energy,
 ]
 
 
