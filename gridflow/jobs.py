@@ -88,7 +88,7 @@ def parse_effective_time(spark: SparkSession, base: str) -> DataFrame:
 
 
 def zero_fill_audit(spark: SparkSession, base: str) -> DataFrame:
-    prefill = ingest.emissions_before_fill(tables.readings(_ready(spark), base), keep_absent_flags=True)
+    prefill = ingest.emissions_before_fill(tables.dealt_readings(_ready(spark), base), keep_absent_flags=True)
     return reports.zero_fill_audit(prefill)
 
 

@@ -76,6 +76,7 @@ DEALT_JOBS = [
     jobs.legacy_rebuild_reconciliation,
     jobs.redelivered_readings, jobs.late_arrivals, jobs.conflicting_readings,
     jobs.site_daily_energy,
+    jobs.zero_fill_audit,
 ]
 
 
