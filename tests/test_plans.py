@@ -77,6 +77,7 @@ DEALT_JOBS = [
     jobs.redelivered_readings, jobs.late_arrivals, jobs.conflicting_readings,
     jobs.site_daily_energy,
     jobs.zero_fill_audit,
+    jobs.zone_daily_energy,
 ]
 
 
