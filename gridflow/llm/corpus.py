@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from gridflow.session import run_dir
 
+#: Whether Spark deletes a query's shuffle files when it ends, instead of when the driver next collects garbage.
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Entries of a count array that travel as one row.
 BLOCK = 1 << 16
 
@@ -53,6 +56,17 @@ class Scratch:
                 self._written.discard(name)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Tables that are planned and written inside leave no shuffle files behind."""
+    before = spark.conf.get(CLEANUP_CONF)
+    spark.conf.set(CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP_CONF, before)
+
+
 def without(docs: DataFrame, rejected: DataFrame, job: str) -> DataFrame:
     """``docs`` without the rows whose doc_id is in ``rejected``; rows without a doc_id stay.
 

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.llm.corpus import Scratch, fold
+from gridflow.llm.corpus import Scratch, fold, short_lived_shuffles
 from gridflow.llm.words import CHUNK_DOCS, Words, words
 
 #: A context's id is the upper 48 bits of its word's hash.
@@ -369,8 +369,10 @@ def score_documents(docs: DataFrame, held_out_fold: int = 1, shard_bytes: int =
     counted = postings.where("words IS NOT NULL").select("shard", "part", "words", "pairs", "contexts", "trained")
     if parts > 1:
         counted = counted.groupBy("shard", "part").applyInPandas(_merge_part, _MERGED)
-    counts = scratch.write(counted.groupBy("shard").applyInPandas(_merge_counts, _COUNTS), "counts")
-    model = counts.unionByName(_seated(counts, scratch, -(-shards // HOME_SHARDS)), allowMissingColumns=True)
+    with short_lived_shuffles(docs.sparkSession):  # the first postings are as large as those that are scored later
+        counts = scratch.write(counted.groupBy("shard").applyInPandas(_merge_counts, _COUNTS), "counts")
+        seated = _seated(counts, scratch, -(-shards // HOME_SHARDS))
+    model = counts.unionByName(seated, allowMissingColumns=True)
 
     dealt = model.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     found = (postings.drop("trained").groupBy("shard", "part").cogroup(dealt.groupBy("shard", "part"))

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -14,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridflow.llm.corpus import CLEANUP_CONF
 from gridflow.llm.jobs import URL_RULES, piece_vocabulary, word_tokenizer
 from gridflow.llm.language_id import build_trie, forward, identify_languages, load_pieces
 from gridflow.llm.language_model import score_documents
@@ -244,3 +246,18 @@ def test_language_of_one_repeated_text_is_predicted(spark):
     rows += [(i, "jesień przyszła wcześnie i drzewa żółkną nad rzeką", "pl") for i in range(600, 1600)]
     found = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), piece_vocabulary(), sample=50)
     assert {(r.lang_pred == "pl") == (r.doc_id >= 600) for r in found.collect()} == {True}
+
+
+def test_tables_written_on_the_way_leave_no_shuffle_files(spark, tmp_path):
+    def shuffle_files() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    docs = spark.createDataFrame([(i, f"made up words {i} for this test") for i in range(20)], "doc_id long, text string")
+    before, setting = shuffle_files(), spark.conf.get(CLEANUP_CONF)
+    score_documents(docs, shard_bytes=200)  # not run yet: only its tables are written
+    end = time.time() + 20
+    while shuffle_files() - before and time.time() < end:
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+    assert spark.conf.get(CLEANUP_CONF) == setting
