@@ -363,7 +363,8 @@ def score_documents(docs: DataFrame, held_out_fold: int = 1, shard_bytes: int =
     scratch = Scratch(docs.sparkSession, "language_model")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        (fold(F.col("doc_id")) == held_out_fold).alias("held_out"))
-    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes"), F.count("*").alias("n")).first()
+    with short_lived_shuffles(docs.sparkSession):
+        size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes"), F.count("*").alias("n")).first()
     shards, parts = max(1, -(-size["bytes"] // shard_bytes)), max(1, -(-size["n"] // group_docs))
     postings = docs.mapInArrow(_postings(shards, parts), _POSTINGS)
     counted = postings.where("words IS NOT NULL").select("shard", "part", "words", "pairs", "contexts", "trained")
