@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.llm.words import CHUNK_DOCS
 from gridflow.session import run_dir
 
 #: Whether Spark deletes a query's shuffle files when it ends, instead of when the driver next collects garbage.
 CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: How many rows Spark sends to a Python worker at once, and how many whole texts it may be.
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_TEXTS = CHUNK_DOCS
 #: Entries of a count array that travel as one row.
 BLOCK = 1 << 16
 
@@ -57,14 +62,24 @@ class Scratch:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Tables that are planned and written inside leave no shuffle files behind."""
-    before = spark.conf.get(CLEANUP_CONF)
-    spark.conf.set(CLEANUP_CONF, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(CLEANUP_CONF, before)
+        spark.conf.set(name, before)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Tables that are planned and written inside leave no shuffle files behind."""
+    return _setting(spark, CLEANUP_CONF, "true")
+
+
+def short_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Texts that are read inside reach Python workers few at a time: a batch is held by Spark and by the worker."""
+    rows = int(spark.conf.get(BATCH_CONF))
+    return _setting(spark, BATCH_CONF, str(min(rows, BATCH_TEXTS) if rows > 0 else BATCH_TEXTS))
 
 
 def without(docs: DataFrame, rejected: DataFrame, job: str) -> DataFrame:
@@ -73,19 +88,38 @@ def without(docs: DataFrame, rejected: DataFrame, job: str) -> DataFrame:
     The ids are written first, so that Spark knows their size: it sends a short list to the documents and
     shuffles only for a long one.
     """
-    ids = Scratch(docs.sparkSession, job).write(rejected.select(F.col("doc_id").alias("_id")).distinct(), "rejected")
+    with short_batches(docs.sparkSession):
+        ids = Scratch(docs.sparkSession, job).write(rejected.select(F.col("doc_id").alias("_id")).distinct(), "rejected")
     return docs.join(ids, docs["doc_id"] == ids["_id"], "left_anti")
 
 
 Batches = Iterator[pa.RecordBatch]
+#: The one large object that this Python worker keeps from task to task, by name.
+_kept: dict[str, Any] = {}
+
+
+def keep_only(name: str | None) -> None:
+    """Drops what this worker keeps, unless it is ``name``."""
+    if name not in _kept:
+        _kept.clear()
+
+
+def kept(name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned when this worker first asked for ``name``; tasks that don't keep it drop it."""
+    keep_only(name)
+    if name not in _kept:
+        _kept[name] = make()
+    return _kept[name]
 
 
-def releasing(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+def releasing(run: Callable[[Batches], Batches], keep: str | None = None) -> Callable[[Batches], Batches]:
     """``run`` over a task's batches, after which the worker gives back all memory that it holds but doesn't use.
 
-    Workers stay alive between tasks, and several share an executor's memory.
+    Workers stay alive between tasks, and several share an executor's memory. Of what earlier tasks kept, only
+    ``keep`` stays.
     """
     def rows(batches: Batches) -> Batches:
+        keep_only(keep)
         yield from run(batches)
         pa.default_memory_pool().release_unused()
         trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
@@ -134,7 +168,9 @@ def summed_counts(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.
     blocks = -(-size // BLOCK)
     merged = df.mapInArrow(releasing(partial), schema).repartition(min(blocks, 64), "block").mapInArrow(releasing(merge), schema)
     total = np.zeros(size, np.int64)
-    for row in merged.collect():
+    with short_batches(df.sparkSession):
+        found = merged.collect()
+    for row in found:
         part = np.frombuffer(row["counts"], f"<u{row['width']}")
         total[row["block"] * BLOCK:row["block"] * BLOCK + len(part)] += part.astype(np.int64)
     return total

@@ -67,7 +67,7 @@ def _lookup_tables(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     index = SIZE_CLASSES * INDEX_SLOTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(index + SHINGLE_SLOTS, np.int64)
+        total = np.zeros(index + SHINGLE_SLOTS, np.uint8)  # marks, not counts
         for batch in batches:
             grams = np.asarray(batch.column("gram")).view(np.uint64)
             chosen = np.asarray(batch.column("signature").cast(pa.int8())) > 0

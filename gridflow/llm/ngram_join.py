@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.llm.components import connected_components
-from gridflow.llm.corpus import Scratch, releasing, summed_counts, without
+from gridflow.llm.corpus import Scratch, releasing, short_batches, summed_counts, without
 from gridflow.llm.shingle_pairs import linked_pairs
 from gridflow.llm.words import (binary_column, distinct_by_doc, list_column, mix, offsets_of, shingles, words)
 
@@ -166,7 +166,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     spark = docs.sparkSession
     scratch = Scratch(spark, "ngram_join")
     rarity = spark.sparkContext.broadcast(_rarity(document_frequencies(docs)))
-    profiles = scratch.write(docs.mapInArrow(releasing(_profiles(rarity, percent)), _PROFILE), "profiles")
+    with short_batches(spark):
+        profiles = scratch.write(docs.mapInArrow(releasing(_profiles(rarity, percent)), _PROFILE), "profiles")
 
     same = ["n_shingles", "sum_a", "sum_b"]
     classes = scratch.write(profiles.where("n_shingles > 0 and doc_id is not null")

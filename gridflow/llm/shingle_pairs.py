@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.llm.corpus import Scratch, releasing, summed_counts
+from gridflow.llm.corpus import Scratch, releasing, short_batches, summed_counts
 from gridflow.llm.words import distinct_by_doc, list_column, mix, offsets_of, shingles, words
 
 #: Entries of the array that tells a scan which documents are in a pair.
@@ -50,7 +50,8 @@ def _fetch_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def linked_pairs(scratch: Scratch, docs: DataFrame, pairs: DataFrame, percent: int, name: str) -> DataFrame:
     """The ``pairs`` (a, b) of documents (doc_id, text) whose sets have a Jaccard similarity of ``percent`` / 100 or more."""
-    sets = scratch.write(_fetch_sets(docs, pairs), f"{name}-sets")
+    with short_batches(docs.sparkSession):
+        sets = scratch.write(_fetch_sets(docs, pairs), f"{name}-sets")
     side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("grams").alias(f"grams_{x}"))
     # compared row by row in the JVM: a batch of long documents' sets would not fit a Python worker
     shared, both = F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a") + F.size("grams_b")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridflow.llm.corpus import Scratch, releasing, summed_counts
+from gridflow.llm.corpus import Scratch, releasing, short_batches, summed_counts
 from gridflow.llm.tokens import word_encoder
 from gridflow.llm.words import binary_column, list_column
 
@@ -194,7 +194,9 @@ def write_token_file(docs: DataFrame, scratch: Scratch, tokenizer: str, end_id:
     if by_id:
         docs = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     # texts are tokenized once; their ids wait in a table for the counts that the codes follow from
-    encoded = scratch.write(docs.withColumn("part", F.spark_partition_id()).mapInArrow(releasing(_encode(tokenizer, end_id, kind)), _ENCODED), "ids")
+    encode = releasing(_encode(tokenizer, end_id, kind), keep=tokenizer)
+    with short_batches(spark):
+        encoded = scratch.write(docs.withColumn("part", F.spark_partition_id()).mapInArrow(encode, _ENCODED), "ids")
     lengths = code_lengths(token_counts(encoded, vocabulary, kind))
     used = np.flatnonzero(lengths)
     scratch.write(spark.createDataFrame(pa.table({"token_id": pa.array(used), "bits": pa.array(lengths[used])})), "codebook")

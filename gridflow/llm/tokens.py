@@ -5,11 +5,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
+from gridflow.llm.corpus import kept
 from gridflow.llm.words import EXACT, FOLDED, Words, find_words, hash_ranges, text_chunks
 
 _SLOTS = 1 << 20
@@ -147,7 +147,6 @@ class WordEncoder:
             yield TokenChunk(chunk.first_row, chunk.docs, ids, per_doc)
 
 
-@lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of this Python worker, kept from task to task: filling its table anew takes longer than a task's texts."""
-    return WordEncoder(path)
+    return kept(path, lambda: WordEncoder(path))

@@ -22,10 +22,22 @@ CHUNK_DOCS = 2048
 GRAM_BITS = 53
 SHINGLE_WORDS = 5
 
-_PRIME = np.uint64(0x9E3779B97F4A7C55)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C55, -1, 1 << 64))
+#: Base of the word hashes, and its inverse modulo 2 to the 64.
+_BASE = 0x9E3779B97F4A7C55
+_INVERSE = pow(_BASE, -1, 1 << 64)
+#: Powers are products of one below this step and one of its multiples, so that no worker holds a table as long as its texts.
+_STEP = 1 << 12
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    """The powers of ``base`` from 0 to ``n`` - 1, modulo 2 to the 64."""
+    table = np.full(n, base, np.uint64)
+    table[:1] = 1
+    return np.multiply.accumulate(table, out=table)
+
+
+_LOW, _LOW_INVERSE = _powers(_BASE, _STEP), _powers(_INVERSE, _STEP)
+
 #: What a byte adds to a hash: with and without regard to the case of A-Z.
 EXACT = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64)
 FOLDED = EXACT.copy()
@@ -39,25 +51,6 @@ NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 LETTERS = np.zeros(256, bool)
 LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
 
-_powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
-
-
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse; only tables of a chunk's usual size are kept."""
-    global _powers
-    if len(_powers[0]) < n:
-        size = max(n, CHUNK_BYTES + 1)
-        tables = []
-        for base in (_PRIME, _INVERSE):
-            table = np.full(size, base, np.uint64)
-            table[0] = 1
-            np.multiply.accumulate(table, out=table)
-            tables.append(table)
-        if size > 2 * CHUNK_BYTES:
-            return tuple(tables)
-        _powers = tuple(tables)
-    return _powers
-
 
 def mix(h: np.ndarray) -> np.ndarray:
     """A bijective finaliser that spreads every input bit over the whole word."""
@@ -125,11 +118,15 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: n
     """64-bit hashes of byte ranges from one running sum; by default blind to the case of A-Z."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    powers, inverses = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.multiply(codes[data], powers[:len(data)], out=sums[1:])
+    steps = -(-len(data) // _STEP)
+    sums = np.zeros(steps * _STEP + 1, np.uint64)
+    np.take(codes, data, out=sums[1:len(data) + 1], mode="clip")
+    terms = sums[1:].reshape(steps, _STEP)
+    terms *= _LOW
+    terms *= _powers(pow(_BASE, _STEP, 1 << 64), steps)[:, None]
     np.add.accumulate(sums, out=sums)
-    return mix((sums[ends] - sums[starts]) * inverses[starts])
+    inverse = _LOW_INVERSE[starts % _STEP] * _powers(pow(_INVERSE, _STEP, 1 << 64), steps)[starts // _STEP]
+    return mix((sums[ends] - sums[starts]) * inverse)
 
 
 def words(column: pa.Array, inside: np.ndarray = NOT_SPACE) -> Iterator[Words]:
