@@ -62,13 +62,22 @@ def _ids(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def _number_bytes(numbers: np.ndarray) -> bytes:
-    """64-bit integers with all lowest bytes first, then all second ones and so on: small numbers compress well."""
-    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def _number_bytes(numbers: np.ndarray, kind: str = "<i8") -> bytes:
+    """Integers with all lowest bytes first, then all second ones and so on: small numbers compress well."""
+    return numbers.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
 
 
-def _numbers(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+def _numbers(data: bytes, kind: str = "<i8") -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _rising_bytes(ids: np.ndarray) -> bytes:
+    """Ascending ids as the steps between them, which are smaller numbers."""
+    return _number_bytes(np.diff(ids, prepend=np.uint64(0)), "<u8")
+
+
+def _rising(data: bytes) -> np.ndarray:
+    return np.cumsum(_numbers(data, "<u8"), dtype=np.uint64)
 
 
 def _with_ends(chunk: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -113,10 +122,10 @@ def _postings(shards: int, parts: int):
                 for k in range(shards):
                     w, p, e = (slice(b[k], b[k + 1]) for b in (bounds, pair_bounds, entry_bounds))
                     if w.stop > w.start:
-                        out.append({"chunk": name, "part": name % parts, "shard": k, "words": found[w].tobytes(),
-                                    "pairs": pairs[w].astype(np.uint32).tobytes(), "contexts": _id_bytes(contexts[p]),
-                                    "trained": trained[p].astype(np.uint32).tobytes(), "entries": entries[p].astype(np.uint16).tobytes(),
-                                    "docs": doc[e].astype(np.uint16).tobytes(), "times": times[e].astype(np.uint32).tobytes()})
+                        out.append({"chunk": name, "part": name % parts, "shard": k, "words": _rising_bytes(found[w]),
+                                    "pairs": _number_bytes(pairs[w], "<u4"), "contexts": _id_bytes(contexts[p]),
+                                    "trained": _number_bytes(trained[p], "<u4"), "entries": _number_bytes(entries[p], "<u2"),
+                                    "docs": _number_bytes(doc[e], "<u2"), "times": _number_bytes(times[e], "<u4")})
                 yield pa.RecordBatch.from_pylist(out, schema=_SCHEMA)
 
     return run
@@ -129,20 +138,19 @@ _SCHEMA = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("shard", pa.i
 
 def _merge(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words and contexts of a shard in order; word, context and training count of each pair, in order."""
-    found, which = np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in rows["words"]]), return_inverse=True)
-    which = np.repeat(which, np.concatenate([np.frombuffer(x, np.uint32) for x in rows["pairs"]]))
+    found, which = np.unique(np.concatenate([_rising(x) for x in rows["words"]]), return_inverse=True)
+    which = np.repeat(which, np.concatenate([_numbers(x, "<u4") for x in rows["pairs"]]))
     contexts, context = np.unique(np.concatenate([_ids(x) for x in rows["contexts"]]), return_inverse=True)
     key, back = np.unique(which * len(contexts) + context, return_inverse=True)
-    trained = np.bincount(back, np.concatenate([np.frombuffer(x, np.uint32) for x in rows["trained"]]), len(key)).astype(np.int64)
+    trained = np.bincount(back, np.concatenate([_numbers(x, "<u4") for x in rows["trained"]]), len(key)).astype(np.int64)
     return found, contexts, key // len(contexts), key % len(contexts), trained
 
 
 def _merge_part(rows: pd.DataFrame) -> pd.DataFrame:
     """The postings of a shard in one group of documents as a single row without documents."""
     found, contexts, word, context, trained = _merge(rows)
-    return pd.DataFrame([{"shard": int(rows["shard"].iloc[0]), "words": found.tobytes(), "contexts": _id_bytes(contexts[context]),
-                          "pairs": np.bincount(word, minlength=len(found)).astype(np.uint32).tobytes(),
-                          "trained": trained.astype(np.uint32).tobytes()}])
+    return pd.DataFrame([{"shard": int(rows["shard"].iloc[0]), "words": _rising_bytes(found), "contexts": _id_bytes(contexts[context]),
+                          "pairs": _number_bytes(np.bincount(word, minlength=len(found)), "<u4"), "trained": _number_bytes(trained, "<u4")}])
 
 
 def _merge_counts(rows: pd.DataFrame) -> pd.DataFrame:
@@ -153,9 +161,9 @@ def _merge_counts(rows: pd.DataFrame) -> pd.DataFrame:
     found, contexts, word, context, trained = _merge(rows)
     keep = trained > 0
     known, word = np.unique(word[keep], return_inverse=True)
-    return pd.DataFrame([{"shard": int(rows["shard"].iloc[0]), "known": found[known].tobytes(), "contexts": _id_bytes(contexts),
-                          "pairs": np.bincount(word, minlength=len(known)).astype(np.uint32).tobytes(),
-                          "context": context[keep].astype(np.uint32).tobytes(), "count": trained[keep].astype(np.uint32).tobytes()}])
+    return pd.DataFrame([{"shard": int(rows["shard"].iloc[0]), "known": _rising_bytes(found[known]), "contexts": _rising_bytes(contexts),
+                          "pairs": _number_bytes(np.bincount(word, minlength=len(known)), "<u4"),
+                          "context": _number_bytes(context[keep], "<u4"), "count": _number_bytes(trained[keep], "<u4")}])
 
 
 def _seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -191,11 +199,11 @@ class Shard:
 
     def __init__(self, row: pd.Series, totals: pd.DataFrame | None = None, samples: int = 1):
         self.number = int(row["shard"])
-        self.known = np.frombuffer(row["known"], np.uint64)
-        self.word = np.repeat(np.arange(len(self.known)), np.frombuffer(row["pairs"], np.uint32))
-        self.contexts = _ids(row["contexts"])
-        self.context = np.frombuffer(row["context"], np.uint32).astype(np.int64)
-        self.count = np.frombuffer(row["count"], np.uint32).astype(np.int64)
+        self.known = _rising(row["known"])
+        self.word = np.repeat(np.arange(len(self.known)), _numbers(row["pairs"], "<u4"))
+        self.contexts = _rising(row["contexts"])
+        self.context = _numbers(row["context"], "<u4").astype(np.int64)
+        self.count = _numbers(row["count"], "<u4").astype(np.int64)
         self.tables = np.minimum(self.count, 1)
         self.parent_tables = np.minimum(self.guests(), 1)
         if totals is not None:
@@ -296,7 +304,9 @@ def _seated(counts: DataFrame, scratch: Scratch, homes: int) -> DataFrame:
     sent = scratch.write(sent, "seated")
     totals = sent.where("home >= 0").groupBy("home").applyInPandas(_sum_home, _TOTALS)
     seating = sent.where("home < 0").select("shard", "home", "tables", "parent_tables")
-    return scratch.write(totals.unionByName(seating, allowMissingColumns=True), "totals")
+    totals = scratch.write(totals.unionByName(seating, allowMissingColumns=True), "totals")
+    scratch.drop("seated")
+    return totals
 
 
 def _score_shard(postings: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
@@ -311,19 +321,19 @@ def _score_shard(postings: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     seen = np.bincount(shard.word, shard.count, len(shard.known))
     keys = shard.word * len(shard.contexts) + shard.context
     space = shard.tokens + 0.5 * (shard.vocabulary + 1)
-    columns = ["chunk", "docs", "sums", "doc_ids", "held_out", "sizes", "train_tokens"]
+    columns = ["chunk", "docs", "known", "sums", "doc_ids", "held_out", "sizes", "train_tokens"]
     out, blank = [], dict.fromkeys(columns)
     for row in postings.itertuples(index=False):
         if row.words is None:
             out.append(blank | {"chunk": row.chunk, "doc_ids": row.doc_ids, "held_out": row.held_out, "sizes": row.sizes, "train_tokens": shard.tokens})
             continue
-        hashes = np.frombuffer(row.words, np.uint64)
+        hashes = _rising(row.words)
         at = np.minimum(np.searchsorted(shard.known, hashes), max(len(shard.known) - 1, 0))
         known = shard.known[at] == hashes if len(shard.known) else np.zeros(len(hashes), bool)
         count, base = np.zeros(len(hashes)), np.full(len(hashes), unknown)
         count[known], base[known] = seen[at[known]], parent[at[known]]
 
-        word = np.repeat(np.arange(len(hashes)), np.frombuffer(row.pairs, np.uint32))
+        word = np.repeat(np.arange(len(hashes)), _numbers(row.pairs, "<u4"))
         context = np.searchsorted(shard.contexts, _ids(row.contexts))
         chance = backoff[context] * base[word]
         if len(keys):
@@ -331,11 +341,12 @@ def _score_shard(postings: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
             place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
             chance += np.where(known[word] & (keys[place] == key), own[place], 0.0)
 
-        entry = np.repeat(np.arange(len(word)), np.frombuffer(row.entries, np.uint16))
-        doc, times = np.frombuffer(row.docs, np.uint16), np.frombuffer(row.times, np.uint32)
-        sums = [np.bincount(doc, times * x[entry]) for x in (known[word], np.log10((count[word] + 0.5) / space), np.log10(chance))]
+        entry = np.repeat(np.arange(len(word)), _numbers(row.entries, "<u2"))
+        doc, times = _numbers(row.docs, "<u2"), _numbers(row.times, "<u4")
+        tokens, *sums = (np.bincount(doc, times * x[entry]) for x in (known[word], np.log10((count[word] + 0.5) / space), np.log10(chance)))
         here = np.unique(doc)
-        out.append(blank | {"chunk": row.chunk, "docs": here.astype(np.uint16).tobytes(), "sums": np.stack(sums)[:, here].tobytes()})
+        out.append(blank | {"chunk": row.chunk, "docs": _number_bytes(here, "<u2"), "known": _number_bytes(tokens[here], "<u4"),
+                            "sums": np.stack(sums)[:, here].tobytes()})
     return pd.DataFrame(out, columns=columns).astype({"train_tokens": "Int64"})
 
 
@@ -344,9 +355,10 @@ def _sum_chunk(found: pd.DataFrame) -> pd.DataFrame:
     listed = found["docs"].isna()
     header = found[listed].iloc[0]
     total = np.zeros((3, len(header["sizes"])))
-    for docs, sums in zip(found["docs"][~listed], found["sums"][~listed]):
-        docs = np.frombuffer(docs, np.uint16)
-        total[:, docs] += np.frombuffer(sums).reshape(3, -1)
+    for docs, known, sums in zip(*(found[c][~listed] for c in ("docs", "known", "sums"))):
+        docs = _numbers(docs, "<u2")
+        total[0, docs] += _numbers(known, "<u4")
+        total[1:, docs] += np.frombuffer(sums).reshape(2, -1)
     return pd.DataFrame({"doc_id": pd.array(header["doc_ids"], "Int64"), "held_out": header["held_out"], "n_tokens": header["sizes"],
                          "n_known": total[0].round().astype(np.int64), "train_tokens": int(header["train_tokens"]),
                          "base_score": total[1], "score": total[2]})
@@ -378,6 +390,6 @@ def score_documents(docs: DataFrame, held_out_fold: int = 1, shard_bytes: int =
     dealt = model.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     found = (postings.drop("trained").groupBy("shard", "part").cogroup(dealt.groupBy("shard", "part"))
              .applyInPandas(lambda p, m: _score_shard(p, m),
-                            "chunk long, docs binary, sums binary, doc_ids array<long>, held_out array<boolean>, sizes array<int>, train_tokens long"))
+                            "chunk long, docs binary, known binary, sums binary, doc_ids array<long>, held_out array<boolean>, sizes array<int>, train_tokens long"))
     return found.groupBy("chunk").applyInPandas(_sum_chunk, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                                                 "base_score double, score double")

@@ -10,20 +10,23 @@ import re
 import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gridflow.llm.corpus import CLEANUP_CONF
 from gridflow.llm.jobs import URL_RULES, piece_vocabulary, word_tokenizer
 from gridflow.llm.language_id import build_trie, forward, identify_languages, load_pieces
-from gridflow.llm.language_model import score_documents
+from gridflow.llm.language_model import _rising, _rising_bytes, score_documents
 from gridflow.llm.mixing import mix_sources, poisson_counts
 from gridflow.llm.token_files import canonical_codes, code_lengths, decoding_table, pack, tokenize_corpus, unpack
 from gridflow.llm.toxicity import score_toxicity
 from gridflow.llm.url_filter import judge_urls
 from gridflow.llm.vector_search import top_products
+from gridflow.session import run_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TEXTS = "doc_id long, text string"
@@ -261,3 +264,19 @@ def test_tables_written_on_the_way_leave_no_shuffle_files(spark, tmp_path):
         time.sleep(0.2)
     assert not shuffle_files() - before
     assert spark.conf.get(CLEANUP_CONF) == setting
+
+
+def test_language_model_keeps_only_the_tables_it_scores_with(spark):
+    docs = spark.createDataFrame([(i, f"made up words {i} for this test") for i in range(20)], "doc_id long, text string")
+    runs = Path(run_dir(spark, "language_model").removeprefix("file:")).parent
+    before = set(runs.glob("*"))
+    score_documents(docs, shard_bytes=200)
+    (made,) = set(runs.glob("*")) - before
+    assert {table.name for table in made.iterdir()} == {"counts", "totals"}
+
+
+def test_ascending_ids_are_stored_as_small_steps():
+    ids = np.unique(np.random.default_rng(4).integers(0, 1 << 48, 1 << 16, dtype=np.uint64))
+    data = _rising_bytes(ids)
+    assert (_rising(data) == ids).all() and not len(_rising(_rising_bytes(ids[:0])))
+    assert len(pa.compress(data, "lz4_raw", asbytes=True)) < 0.8 * 6 * len(ids)
