@@ -13,6 +13,8 @@ from gridflow.sources.sinks import stored_bytes
 
 #: Stored bytes of readings that one task groups; about a million rows.
 TASK_BYTES = 16 << 20
+#: Times ``TASK_BYTES`` that a task may group before readings go to more tasks than a shuffle writes to unsorted.
+MOST_TASK_SHARES = 4
 
 
 def table_path(base: str, name: str) -> str:
@@ -32,9 +34,13 @@ def dealt_readings(spark: SparkSession, base: str, *keys: str, task_bytes: int =
 
     Hardly two readings share a delivery or a pivot cell of the same file split, so grouping them where they are read
     would only hold whole splits in memory. Grouping by columns that include ``keys`` needs no further shuffle.
+    For more tasks than ``spark.shuffle.sort.bypassMergeThreshold`` a shuffle holds the rows of a split to sort them,
+    so tasks first grow to ``MOST_TASK_SHARES`` times their size before there are more.
     """
     size = stored_bytes(spark, table_path(base, "grid_readings"))
-    tasks = max(spark.sparkContext.defaultParallelism, -(-size // task_bytes))
+    context = spark.sparkContext
+    unsorted = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    tasks = max(context.defaultParallelism, min(unsorted, -(-size // task_bytes)), -(-size // (MOST_TASK_SHARES * task_bytes)))
     return readings(spark, base).repartition(tasks, *(keys or ("site_id", "day")))
 
 

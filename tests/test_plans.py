@@ -95,3 +95,10 @@ def test_dealt_readings_get_more_tasks_as_the_table_grows(spark, sf0001):
     few, many = (tables.dealt_readings(spark, sf0001, task_bytes=size // n) for n in (10, 40))
     assert 10 <= few.rdd.getNumPartitions() <= 11 and 40 <= many.rdd.getNumPartitions() <= 41
     assert many.count() == tables.readings(spark, sf0001).count()
+
+
+def test_dealt_readings_are_written_unsorted_until_tasks_are_large(spark, sf0001):
+    size = stored_bytes(spark, tables.table_path(sf0001, "grid_readings"))
+    unsorted, large = (tables.dealt_readings(spark, sf0001, task_bytes=size // n) for n in (300, 1000))
+    assert unsorted.rdd.getNumPartitions() == 200
+    assert 250 <= large.rdd.getNumPartitions() <= 255
